@@ -21,6 +21,12 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def data_dir():
+    """The folder holding the sf0.001, sf0.01, sf0.1 and odd table sets."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="stratum-test-")
