@@ -67,7 +67,7 @@ def centroid_list(init_centroids: DataFrame, run: str | None = None) -> list[lis
 
 
 def _assign(expanded: DataFrame, centroids: Sequence[Sequence[float]]) -> DataFrame:
-    xs = [F.col(c) for c in expanded.columns if c != "id"]
+    xs = [c for c in expanded.columns if c != "id"]
     return expanded.withColumn("_best", nearest(xs, centroids))
 
 

@@ -1,8 +1,7 @@
 """Queries over delivered raw measurement lines (``measure_lines``).
 
 These are the jobs that start from text: parse in one of the layouts, set
-malformed lines aside, then profile. The report form of each is written by
-``stratum.plans.jobs``.
+malformed lines aside, then profile, summarise or bin the readings.
 """
 
 from __future__ import annotations
