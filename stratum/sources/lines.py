@@ -1,9 +1,10 @@
 """Parsers for raw text lines: measurements and key,value records.
 
 Each parser reads a DataFrame with a string column of lines (from a table of
-delivered lines, or from ``spark.read.text``) and works on every row with one
-regular expression, so a line is matched once and never split into arrays on
-the good path. ``split_*`` returns the well-formed rows and a quarantine of the
+delivered lines, or from ``spark.read.text``). A line is cut once into
+whitespace tokens (or tab fields) and only the short pieces are matched
+against the number grammar, so the work per line stays linear in its length
+however it is malformed. ``split_*`` returns the well-formed rows and a quarantine of the
 malformed ones with a reason; ``parse_*`` returns the well-formed rows only.
 """
 
@@ -16,18 +17,10 @@ from stratum.functions import grammar as G
 
 LAYOUTS = ("three_fields", "last_two_tokens", "last_token", "third_tab_field")
 
-_PATTERNS = {
-    "three_fields": G.THREE_FIELDS,
-    "last_two_tokens": G.LAST_TWO_TOKENS,
-    "last_token": G.LAST_TOKEN,
-    "third_tab_field": G.THIRD_TAB_FIELD,
-}
-
 
 def _tokens(line: Column) -> Column:
-    trimmed = F.regexp_replace(line, f"^{G.WHITESPACE}+|{G.WHITESPACE}+$", "")
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(
-        F.split(trimmed, f"{G.WHITESPACE}+"))
+    """Maximal runs of non-whitespace: one split, then the empty ends removed."""
+    return F.array_remove(F.split(line, f"{G.WHITESPACE}+", -1), "")
 
 
 def _integer(token: Column) -> Column:
@@ -58,30 +51,62 @@ def _reason(line: Column, layout: str) -> Column:
             .otherwise(F.lit("integer_overflow")))
 
 
-def _parsed_columns(line: Column, layout: str) -> dict[str, Column]:
-    pattern = _PATTERNS[layout]
+def _checked(token: Column, pattern: str) -> Column:
+    """The token when it is a whole match of ``pattern``, else null."""
+    return F.when(token.rlike(f"^{pattern}$"), token)
+
+
+def _cut(line: Column, layout: str) -> Column:
+    """The pieces a layout reads: tab fields for ``third_tab_field``, else whitespace tokens."""
+    # Tab fields stop at the fourth piece: only the third is read, and the
+    # rest of a long line is not cut up.
+    return F.split(line, "\t", 4) if layout == "third_tab_field" else _tokens(line)
+
+
+def _parsed_columns(pieces: Column, layout: str) -> dict[str, Column]:
+    """Parsed fields from a line's pieces; a field is null when the line does not fit.
+
+    Only the short pieces are matched against the grammar, so a long line is
+    scanned a fixed number of times whatever its content.
+    """
+    n = F.size(pieces)
+    if layout == "third_tab_field":
+        field = F.regexp_replace(F.element_at(pieces, 3),
+                                 f"^{G.WHITESPACE_NO_TAB}+|{G.WHITESPACE_NO_TAB}+$", "")
+        return {"value": G.to_double(F.when(n >= 3, _checked(field, G.NUMBER)))}
     if layout == "three_fields":
+        fits = n == 3
         return {
-            "id": G.to_long(G.extract(line, pattern, 1)),
-            "grp": G.to_long(G.extract(line, pattern, 2)),
-            "value": G.to_double(G.extract(line, pattern, 3)),
+            "id": G.to_long(F.when(fits, _checked(pieces[0], G.INTEGER))),
+            "grp": G.to_long(F.when(fits, _checked(pieces[1], G.INTEGER))),
+            "value": G.to_double(F.when(fits, _checked(pieces[2], G.NUMBER))),
         }
+    last = F.when(n >= 1, _checked(F.element_at(pieces, -1), G.NUMBER))
     if layout == "last_two_tokens":
+        fits = n >= 2
         return {
-            "grp": G.to_long(G.extract(line, pattern, 1)),
-            "value": G.to_double(G.extract(line, pattern, 2)),
+            "grp": G.to_long(F.when(fits, _checked(F.element_at(pieces, -2), G.INTEGER))),
+            "value": G.to_double(F.when(fits, last)),
         }
-    return {"value": G.to_double(G.extract(line, pattern, 1))}
+    return {"value": G.to_double(last)}
 
 
 def _with_parsed(lines: DataFrame, layout: str, line_col: str) -> tuple[DataFrame, list[str]]:
-    if layout not in _PATTERNS:
+    """Lines with their parsed fields ``_p_<name>`` and the flag ``_ok``.
+
+    The line is cut once per row: the pieces come out of a generator, which
+    the optimizer does not inline into the filters and projections above it,
+    so every field and check reads the same array instead of cutting again.
+    """
+    if layout not in LAYOUTS:
         raise ValueError(f"unknown layout {layout!r}; expected one of {LAYOUTS}")
-    parsed = _parsed_columns(F.col(line_col), layout)
+    cut = lines.select("*", F.explode(F.array(_cut(F.col(line_col), layout))).alias("_pieces"))
+    parsed = _parsed_columns(F.col("_pieces"), layout)
     ok = None
     for c in parsed.values():
         ok = c.isNotNull() if ok is None else ok & c.isNotNull()
-    return lines.withColumns({**{f"_p_{k}": v for k, v in parsed.items()}, "_ok": ok}), list(parsed)
+    with_fields = cut.withColumns({**{f"_p_{k}": v for k, v in parsed.items()}, "_ok": ok})
+    return with_fields.drop("_pieces"), list(parsed)
 
 
 def parse_measurements(lines: DataFrame, layout: str, keep: list[str] | None = None,
