@@ -2,9 +2,10 @@
 
 The points are validated once, expanded into one double column per dimension
 and persisted. Every round is then a narrow projection that assigns each point
-its nearest centroid (the centroids are k x d literals in the expression, so
-nothing but O(k * d) numbers ever crosses to the driver) followed by one
-aggregate per cluster: count, squared distances and per-dimension means,
+its nearest centroid (the centroids are k x d literals in the expression, or
+for large k x d a broadcast array matched in Arrow batches, so nothing but
+O(k * d) numbers ever crosses to the driver) followed by one aggregate per
+cluster: count, squared distances and per-dimension means,
 partially aggregated on each task. Labels stay on the executors. Because each
 round is planned from the persisted points and literal centroids, the plan does
 not grow with the number of rounds and no lineage needs cutting.
@@ -15,6 +16,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -66,13 +69,63 @@ def centroid_list(init_centroids: DataFrame, run: str | None = None) -> list[lis
     return [[float(x) for x in r["centroid"]] for r in rows]
 
 
+# Centroid sets of up to this many numbers (k * d) are written into the
+# assignment expression as literals, which keeps each round inside generated
+# code. Larger sets would make the expression too big to compile, so they go
+# to the executors once per round as a broadcast array and points are matched
+# against them in Arrow batches with NumPy.
+LITERAL_LIMIT = 4096
+
+
+def _uses_literals(centroids: Sequence[Sequence[float]]) -> bool:
+    return len(centroids) * len(centroids[0]) <= LITERAL_LIMIT
+
+
 def _assign(expanded: DataFrame, centroids: Sequence[Sequence[float]]) -> DataFrame:
     xs = [c for c in expanded.columns if c != "id"]
     return expanded.withColumn("_best", nearest(xs, centroids))
 
 
+def batch_nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Nearest centre and squared distance for each row of ``x``; ties go to the lowest number.
+
+    Squared differences are added in dimension order, as in the expression path.
+    """
+    best = np.full(len(x), np.inf)
+    label = np.zeros(len(x), dtype=np.int32)
+    for j, centre in enumerate(centres):
+        diff = x - centre
+        sq = diff * diff
+        d = sq[:, 0].copy()
+        for i in range(1, sq.shape[1]):
+            d += sq[:, i]
+        closer = d < best
+        best = np.where(closer, d, best)
+        label = np.where(closer, j, label)
+    return label, best
+
+
+def _broadcast(expanded: DataFrame, centroids: Sequence[Sequence[float]]):
+    return expanded.sparkSession.sparkContext.broadcast(np.asarray(centroids, dtype=float))
+
+
+def _assign_batches(expanded: DataFrame, centroids: Sequence[Sequence[float]]) -> DataFrame:
+    names = [c for c in expanded.columns if c != "id"]
+    shared = _broadcast(expanded, centroids)
+
+    def assign(batches):
+        centres = shared.value
+        for pdf in batches:
+            label, best = batch_nearest(pdf[names].to_numpy(dtype=float), centres)
+            yield pd.DataFrame({"id": pdf["id"], "cluster": label, "dist_sq": best})
+
+    return expanded.mapInPandas(assign, "id BIGINT, cluster INT, dist_sq DOUBLE")
+
+
 def assign_expanded(expanded: DataFrame, centroids: Sequence[Sequence[float]]) -> DataFrame:
     """``id, cluster, dist_sq`` of each expanded point against the centroids."""
+    if not _uses_literals(centroids):
+        return _assign_batches(expanded, centroids)
     return _assign(expanded, centroids).select(
         "id", F.col("_best.cluster").alias("cluster"), F.col("_best.dist_sq").alias("dist_sq"))
 
@@ -90,13 +143,40 @@ def cluster_stats(assigned: DataFrame) -> DataFrame:
                                            F.sum("dist_sq").alias("variation"))
 
 
-def _round_aggregate(expanded: DataFrame, centroids: Sequence[Sequence[float]]) -> list:
+def _round_table(expanded: DataFrame, centroids: Sequence[Sequence[float]]) -> DataFrame:
+    """``cluster, n, variation, x0..`` (the mean of each dimension) per non-empty cluster."""
     dims = [c for c in expanded.columns if c != "id"]
-    assigned = _assign(expanded, centroids)
-    return (assigned.groupBy(F.col("_best.cluster").alias("cluster"))
-            .agg(F.count(F.lit(1)).alias("n"), F.sum("_best.dist_sq").alias("variation"),
-                 *[F.avg(c).alias(c) for c in dims])
-            .collect())
+    if _uses_literals(centroids):
+        assigned = _assign(expanded, centroids)
+        return (assigned.groupBy(F.col("_best.cluster").alias("cluster"))
+                .agg(F.count(F.lit(1)).alias("n"), F.sum("_best.dist_sq").alias("variation"),
+                     *[F.avg(c).alias(c) for c in dims]))
+    shared = _broadcast(expanded, centroids)
+    k = len(centroids)
+
+    def partial_sums(batches):
+        centres = shared.value
+        for pdf in batches:
+            x = pdf[dims].to_numpy(dtype=float)
+            label, best = batch_nearest(x, centres)
+            n = np.bincount(label, minlength=k)
+            variation = np.bincount(label, weights=best, minlength=k)
+            sums = np.zeros((k, len(dims)))
+            np.add.at(sums, label, x)
+            found = n > 0
+            out = {"cluster": np.arange(k, dtype=np.int32)[found], "n": n[found], "variation": variation[found]}
+            out.update({c: sums[found, i] for i, c in enumerate(dims)})
+            yield pd.DataFrame(out)
+
+    schema = "cluster INT, n BIGINT, variation DOUBLE, " + ", ".join(f"{c} DOUBLE" for c in dims)
+    partials = expanded.mapInPandas(partial_sums, schema)
+    return partials.groupBy("cluster").agg(
+        F.sum("n").alias("n"), F.sum("variation").alias("variation"),
+        *[(F.sum(c) / F.sum("n")).alias(c) for c in dims])
+
+
+def _round_aggregate(expanded: DataFrame, centroids: Sequence[Sequence[float]]) -> list:
+    return _round_table(expanded, centroids).collect()
 
 
 def _updated(centroids: Sequence[Sequence[float]], rows: list, dims: list[str]) -> list[list[float]]:
@@ -110,11 +190,9 @@ def _updated(centroids: Sequence[Sequence[float]], rows: list, dims: list[str])
 def update_centroids(points: DataFrame, centroids: Sequence[Sequence[float]],
                      dims: int = DIMENSIONS) -> DataFrame:
     """One update: ``cluster, centroid, n``; an empty cluster keeps its centroid."""
-    expanded = expand_points(points, dims)
     names = dimension_columns(dims)
-    assigned = _assign(expanded, centroids)
-    means = assigned.groupBy(F.col("_best.cluster").alias("cluster")).agg(
-        F.count(F.lit(1)).alias("n"), F.array(*[F.avg(c) for c in names]).alias("centroid"))
+    means = _round_table(expand_points(points, dims), centroids).select(
+        "cluster", "n", F.array(*[F.col(c) for c in names]).alias("centroid"))
     spark = points.sparkSession
     start = spark.createDataFrame([(j, [float(x) for x in c]) for j, c in enumerate(centroids)],
                                   "cluster INT, start ARRAY<DOUBLE>")

@@ -100,3 +100,18 @@ def test_update_centroids_reports_sizes(spark):
     got = {r["cluster"]: (r["centroid"], r["n"]) for r in
            K.update_centroids(points_df(spark, x), [[0.0, 0.0], [10.0, 10.0], [50.0, 50.0]], dims=2).collect()}
     assert got == {0: ([1.0, 0.0], 2), 1: ([10.0, 10.0], 1), 2: ([50.0, 50.0], 0)}
+
+
+def test_batch_path_for_large_centroid_sets_matches_numpy(spark, monkeypatch):
+    monkeypatch.setattr(K, "LITERAL_LIMIT", 0)
+    x = blobs(300, 4, seed=9)
+    start = x[[1, 60, 120, 250]].tolist() + [[500.0] * 4]
+    res = K.kmeans(points_df(spark, x).repartition(3), start, iterations=5)
+    labels, centroids, history = brute_kmeans(x, start, 5)
+    got = {r["id"]: r["cluster"] for r in res.assignments.collect()}
+    assert [got[i] for i in range(len(x))] == labels.tolist()
+    assert np.allclose(np.array(res.centroids), centroids)
+    assert np.allclose([v for _, v, _ in res.history], history)
+    assert res.centroids[4] == [500.0] * 4
+    upd = {r["cluster"]: r["n"] for r in K.update_centroids(points_df(spark, x), start, dims=4).collect()}
+    assert upd[4] == 0 and sum(upd.values()) == len(x)
