@@ -34,16 +34,12 @@ def is_number(token: Column) -> Column:
 
 
 def to_double(token: Column) -> Column:
-    """Convert a token already known to match NUMBER; nan gives NaN, inf gives infinity."""
-    lowered = F.lower(token)
-    unsigned = F.regexp_replace(lowered, r"^[+-]", "")
-    negative = lowered.startswith("-")
-    return (
-        F.when(unsigned == "nan", F.lit(float("nan")))
-        .when(unsigned.isin("inf", "infinity"),
-              F.when(negative, F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
-        .otherwise(token.try_cast("double"))
-    )
+    """Convert a token already known to match NUMBER; nan gives NaN, inf gives infinity.
+
+    Spark's cast reads every spelling of the grammar except a signed nan, so
+    for a valid token a failed cast can only mean NaN.
+    """
+    return F.when(token.isNotNull(), F.coalesce(token.try_cast("double"), F.lit(float("nan"))))
 
 
 def to_long(token: Column) -> Column:

@@ -118,3 +118,14 @@ def test_redelivered_lines_keep_the_first_arrival(spark):
         .withColumn("arrived_at", F.col("arrived").cast("timestamp_ntz")).drop("arrived")
     got = sorted(r["line_id"] for r in line_ops.dedupe_redelivered_lines(df).collect())
     assert got == [2, 3, 5]
+
+
+def test_number_spellings(spark):
+    from stratum.functions import grammar as G
+
+    tokens = ["-nan", "+NaN", "nan", "-Infinity", "+inf", "1e3", "-0.25", "7"]
+    df = spark.createDataFrame([(t,) for t in tokens], "t STRING")
+    got = [r[0] for r in df.select(G.to_double(F.col("t"))).collect()]
+    assert all(math.isnan(v) for v in got[:3])
+    assert got[3:] == [float("-inf"), float("inf"), 1000.0, -0.25, 7.0]
+    assert [r[0] for r in df.select(G.is_number(F.col("t"))).collect()] == [True] * len(tokens)
