@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stratum.operators import approx, graph, keys
-from stratum.sources.lines import parse_key_values
+from stratum.sources.lines import parse_key_values, split_key_values
 from stratum.sources.tables import read_table
 from stratum.sources.writers import format_key_value_lines
 
@@ -117,6 +117,14 @@ def ingest_kv_lines(spark: SparkSession, root: str) -> DataFrame:
 INGEST_KV_LINES_SQL = f"SELECT line_id, key, value FROM {KV_ROWS}"
 
 
+def kv_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """``line_id, line, reason`` of every line that is not exactly two comma-separated fields.
+
+    The complement of ``ingest_kv_lines``; together they hold every line once.
+    """
+    return split_key_values(read_table(spark, root, "kv_lines"), keep=["line_id"])[1]
+
+
 def duplicate_keys_report(spark: SparkSession, root: str) -> DataFrame:
     """Keys on two or more well-formed lines, with their count."""
     return keys.duplicate_keys(_kv(spark, root))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stratum.operators import histogram, lines, stats
 from stratum.plans import sqlparts as Q
-from stratum.sources.lines import parse_measurements
+from stratum.sources.lines import parse_measurements, split_measurements
 from stratum.sources.tables import read_table
 
 REPORT_GROUPS = [7]
@@ -33,6 +33,16 @@ INGEST_MEASURE_LINES_SQL = f"""SELECT line_id, file, line_no,
  FROM measure_lines WHERE regexp_matches(line, '{Q.THREE_FIELDS}')"""
 
 
+def measure_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """``line_id, line, reason`` of every line that is not three well-formed fields.
+
+    The complement of ``ingest_measure_lines``: together they hold every
+    delivered line exactly once, so rejected lines can be inspected and
+    repaired instead of silently lost.
+    """
+    return split_measurements(_lines(spark, root), "three_fields", keep=["line_id"])[1]
+
+
 def read_measurements_last_token(spark: SparkSession, root: str) -> DataFrame:
     """``line_id, value`` where the value is the last token."""
     return parse_measurements(_lines(spark, root), "last_token", keep=["line_id"])

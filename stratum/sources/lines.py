@@ -31,11 +31,13 @@ def _reason(line: Column, layout: str) -> Column:
     """Why a line that failed ``layout`` is malformed."""
     if layout == "third_tab_field":
         fields = F.split(line, "\t", -1)
-        return F.when(F.size(fields) < 3, F.lit("too_few_fields")).otherwise(F.lit("bad_value"))
+        return (F.when(line.isNull(), F.lit("null_line"))
+                .when(F.size(fields) < 3, F.lit("too_few_fields")).otherwise(F.lit("bad_value")))
     toks = _tokens(line)
     n = F.size(toks)
     if layout == "three_fields":
-        return (F.when(n == 0, F.lit("empty"))
+        return (F.when(line.isNull(), F.lit("null_line"))
+                .when(n == 0, F.lit("empty"))
                 .when(n != 3, F.lit("wrong_field_count"))
                 .when(~_integer(toks[0]), F.lit("bad_id"))
                 .when(~_integer(toks[1]), F.lit("bad_group"))
@@ -43,8 +45,10 @@ def _reason(line: Column, layout: str) -> Column:
                 .otherwise(F.lit("integer_overflow")))
     last = F.element_at(toks, -1)
     if layout == "last_token":
-        return F.when(n == 0, F.lit("empty")).otherwise(F.lit("bad_value"))
-    return (F.when(n == 0, F.lit("empty"))
+        return (F.when(line.isNull(), F.lit("null_line"))
+                .when(n == 0, F.lit("empty")).otherwise(F.lit("bad_value")))
+    return (F.when(line.isNull(), F.lit("null_line"))
+            .when(n == 0, F.lit("empty"))
             .when(n < 2, F.lit("too_few_fields"))
             .when(~G.is_number(last), F.lit("bad_value"))
             .when(~_integer(F.element_at(toks, -2)), F.lit("bad_group"))
@@ -144,7 +148,7 @@ def split_measurements(lines: DataFrame, layout: str, keep: list[str] | None = N
 
 def _kv_parts(line: Column) -> tuple[Column, Column, Column]:
     fields = F.split(line, ",", -1)
-    return F.size(fields) == 2, fields[0], fields[1]
+    return F.coalesce(F.size(fields) == 2, F.lit(False)), fields[0], fields[1]
 
 
 def parse_key_values(lines: DataFrame, keep: list[str] | None = None, line_col: str = "line",
@@ -167,7 +171,8 @@ def split_key_values(lines: DataFrame, keep: list[str] | None = None, line_col:
     ok, key, value = _kv_parts(F.col(line_col))
     good = lines.where(ok).select(*keep, key.alias("key"), value.alias("value"))
     n_commas = F.size(F.split(F.col(line_col), ",", -1)) - 1
-    reason = F.when(n_commas == 0, F.lit("no_comma")).otherwise(F.lit("too_many_fields"))
+    reason = (F.when(F.col(line_col).isNull(), F.lit("null_line"))
+              .when(n_commas == 0, F.lit("no_comma")).otherwise(F.lit("too_many_fields")))
     bad = lines.where(~ok).select(id_col, line_col, reason.alias("reason"))
     return good, bad
 

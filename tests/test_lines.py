@@ -129,3 +129,14 @@ def test_number_spellings(spark):
     assert all(math.isnan(v) for v in got[:3])
     assert got[3:] == [float("-inf"), float("inf"), 1000.0, -0.25, 7.0]
     assert [r[0] for r in df.select(G.is_number(F.col("t"))).collect()] == [True] * len(tokens)
+
+
+def test_null_lines_go_to_the_quarantine(spark):
+    df = lines_df(spark, [(1, None), (2, "1\t2\t0.5")])
+    for layout in ("three_fields", "last_two_tokens", "last_token", "third_tab_field"):
+        good, bad = parse.split_measurements(df, layout, keep=["line_id"])
+        assert [r["line_id"] for r in good.collect()] == [2]
+        assert [tuple(r) for r in bad.select("line_id", "reason").collect()] == [(1, "null_line")]
+    good, bad = parse.split_key_values(lines_df(spark, [(1, None), (2, "a,b")]), keep=["line_id"])
+    assert [r["line_id"] for r in good.collect()] == [2]
+    assert [tuple(r) for r in bad.select("line_id", "reason").collect()] == [(1, "null_line")]
