@@ -4,6 +4,9 @@ from stratum.sources.lines import (
     LAYOUTS,
     parse_key_values,
     parse_measurements,
+    read_key_values,
+    read_measurements,
+    read_text_lines,
     split_key_values,
     split_measurements,
 )
@@ -13,6 +16,8 @@ from stratum.sources.writers import (
     format_measurement_lines,
     report_lines,
     write_lines,
+    write_records,
+    write_report,
 )
 
 __all__ = [
@@ -22,11 +27,16 @@ __all__ = [
     "format_measurement_lines",
     "parse_key_values",
     "parse_measurements",
+    "read_key_values",
+    "read_measurements",
     "read_table",
     "read_table_stream",
+    "read_text_lines",
     "report_lines",
     "split_key_values",
     "split_measurements",
     "table_path",
     "write_lines",
+    "write_records",
+    "write_report",
 ]

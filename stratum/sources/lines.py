@@ -180,3 +180,17 @@ def split_key_values(lines: DataFrame, keep: list[str] | None = None, line_col:
 def read_text_lines(spark, path: str) -> DataFrame:
     """Lines of text files as a DataFrame with one string column ``line``."""
     return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def read_measurements(spark, path: str, layout: str = "three_fields", on_error: str = "fail") -> DataFrame:
+    """Readings from text files at ``path`` in one of the ``LAYOUTS``.
+
+    By default a malformed line fails the job; ``on_error='drop'`` skips it.
+    Use ``split_measurements`` on ``read_text_lines`` to keep a quarantine.
+    """
+    return parse_measurements(read_text_lines(spark, path), layout, on_error=on_error)
+
+
+def read_key_values(spark, path: str, on_error: str = "fail") -> DataFrame:
+    """``key, value`` records from text files of ``key,value`` lines at ``path``."""
+    return parse_key_values(read_text_lines(spark, path), on_error=on_error)

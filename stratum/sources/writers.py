@@ -63,3 +63,22 @@ def pair_lines(df: DataFrame, key_col: str, value_col: str) -> DataFrame:
 def write_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a ``line`` column as text files into the folder ``path``."""
     lines.select("line").write.mode(mode).text(path)
+
+
+def write_records(df: DataFrame, path: str, layout: str = "measurements", mode: str = "overwrite") -> None:
+    """Write readings as ``id<TAB>grp<TAB>value`` lines, or records as ``key,value`` lines.
+
+    ``layout`` is ``'measurements'`` or ``'key_values'``.
+    """
+    if layout == "measurements":
+        write_lines(format_measurement_lines(df), path, mode)
+    elif layout == "key_values":
+        write_lines(format_key_value_lines(df), path, mode)
+    else:
+        raise ValueError("layout must be 'measurements' or 'key_values'")
+
+
+def write_report(row: DataFrame, path: str, names: dict[str, str] | Sequence[str] | None = None,
+                 mode: str = "overwrite") -> None:
+    """Write a small result as lines of JSON key, tab, JSON value (see ``report_lines``)."""
+    write_lines(report_lines(row, names), path, mode)

@@ -140,3 +140,25 @@ def test_null_lines_go_to_the_quarantine(spark):
     good, bad = parse.split_key_values(lines_df(spark, [(1, None), (2, "a,b")]), keep=["line_id"])
     assert [r["line_id"] for r in good.collect()] == [2]
     assert [tuple(r) for r in bad.select("line_id", "reason").collect()] == [(1, "null_line")]
+
+
+def test_file_readers_and_writers(spark, scratch):
+    from stratum import sources
+    from stratum.operators import stats
+
+    readings = spark.createDataFrame([(1, 2, 0.5), (2, 2, 0.25), (3, 4, 1.0)], "id BIGINT, grp BIGINT, value DOUBLE")
+    sources.write_records(readings, f"{scratch}/m")
+    back = sources.read_measurements(spark, f"{scratch}/m")
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in readings.collect())
+    records = spark.createDataFrame([("0000000007", "value_for_0000000007")], "key STRING, value STRING")
+    sources.write_records(records, f"{scratch}/kv", layout="key_values")
+    assert [tuple(r) for r in sources.read_key_values(spark, f"{scratch}/kv").collect()] == \
+        [("0000000007", "value_for_0000000007")]
+    sources.write_report(stats.summary_stats(readings), f"{scratch}/report")
+    lines = sorted(r["value"] for r in spark.read.text(f"{scratch}/report").collect())
+    assert '"n"\t3' in lines and '"max_value"\t1.0' in lines
+    # A made-up malformed line: the default is to fail, 'drop' skips it.
+    spark.createDataFrame([("1\t2\t0.5",), ("oops",)], "value STRING").write.text(f"{scratch}/bad")
+    with pytest.raises(PySparkException):
+        sources.read_measurements(spark, f"{scratch}/bad").collect()
+    assert sources.read_measurements(spark, f"{scratch}/bad", on_error="drop").count() == 1
