@@ -118,7 +118,7 @@ def invalid_points(spark: SparkSession, root: str) -> DataFrame:
     return K.invalid_points(_points(spark, root))
 
 
-# Reference SQL: Lloyd's rounds unrolled into common table expressions.
+# DuckDB SQL: Lloyd's rounds unrolled into common table expressions.
 
 def _kmeans_ctes(run: str, rounds: int, dims: int = K.DIMENSIONS, prefix: str = "") -> list[str]:
     dist = " + ".join(f"(p.features[{i}] - c.centroid[{i}]) * (p.features[{i}] - c.centroid[{i}])"

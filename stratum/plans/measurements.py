@@ -107,7 +107,7 @@ def histogram_median_with_underflow(spark: SparkSession, root: str) -> DataFrame
 
 
 def _median_sql(underflow: bool, by_group: bool) -> str:
-    """Reference SQL for the histogram median, over all rows or per group."""
+    """DuckDB SQL for the histogram median, over all rows or per group."""
     key = "grp, " if by_group else ""
     valid = f"{Q.VALID} AND grp IS NOT NULL" if by_group else Q.VALID
     part = "PARTITION BY grp " if by_group else ""

@@ -1,4 +1,4 @@
-"""SQL fragments (DuckDB dialect) shared by the reference SQL of the queries."""
+"""SQL fragments (DuckDB dialect) shared by the DuckDB SQL that states what each query returns."""
 
 from stratum.functions import grammar as G
 from stratum.functions.times import DATETIME_PATTERN

@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB results of the reference SQL."""
+"""Comparison of Spark results with DuckDB results of the SQL beside each query."""
 
 from __future__ import annotations
 

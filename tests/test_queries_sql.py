@@ -1,4 +1,4 @@
-"""Each named query against its reference SQL run by DuckDB over the same tables.
+"""Each named query against the DuckDB SQL beside it, run over the same tables.
 
 A query function ``f`` in a plans module is paired with the constant
 ``F_SQL`` beside it. The streaming queries are paired with the SQL of the
