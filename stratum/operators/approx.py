@@ -34,13 +34,16 @@ def approx_median_per_group(df: DataFrame, group: str = "grp", value: str = "val
     return rows.groupBy(group).agg(F.percentile_approx(F.col(value), 0.5, accuracy).alias("median"))
 
 
-def approx_distinct_keys(df: DataFrame, key: str = "key", rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct keys beside the exact row count.
+def approx_distinct_keys(df: DataFrame, key: str = "key", lg_config_k: int = 16) -> DataFrame:
+    """HyperLogLog estimate of the distinct non-null keys beside the exact row count.
 
-    ``rsd`` is the relative standard deviation of the estimate; the default
-    keeps a 2% error bound four standard deviations away.
+    Each task builds one DataSketches HLL sketch of ``2 ** lg_config_k``
+    registers, held in a single binary buffer, and the sketches are merged
+    after one small exchange. With the default 16 the relative standard error
+    is about 0.4%, so a 2% error bound lies nearly five standard errors away.
     """
-    return df.agg(F.approx_count_distinct(F.col(key), rsd).cast("double").alias("n_keys_estimate"),
+    sketch = F.hll_sketch_agg(F.col(key), lg_config_k)
+    return df.agg(F.hll_sketch_estimate(sketch).cast("double").alias("n_keys_estimate"),
                   F.count(F.lit(1)).alias("n_rows"))
 
 
