@@ -137,12 +137,16 @@ def parse_measurements(lines: DataFrame, layout: str, keep: list[str] | None = N
 
 def split_measurements(lines: DataFrame, layout: str, keep: list[str] | None = None,
                        line_col: str = "line", id_col: str = "line_id") -> tuple[DataFrame, DataFrame]:
-    """Well-formed readings and a quarantine ``(line_id, line, reason)`` of the rest."""
+    """Well-formed readings and a quarantine ``(line_id, line, reason)`` of the rest.
+
+    The quarantine carries ``id_col`` when the lines have one.
+    """
     keep = list(keep or [])
     df, names = _with_parsed(lines, layout, line_col)
     good = df.where("_ok").select(*keep, *[F.col(f"_p_{n}").alias(n) for n in names])
+    ids = [id_col] if id_col in lines.columns else []
     bad = df.where(~F.col("_ok")).select(
-        id_col, line_col, _reason(F.col(line_col), layout).alias("reason"))
+        *ids, line_col, _reason(F.col(line_col), layout).alias("reason"))
     return good, bad
 
 
@@ -166,14 +170,18 @@ def parse_key_values(lines: DataFrame, keep: list[str] | None = None, line_col:
 
 def split_key_values(lines: DataFrame, keep: list[str] | None = None, line_col: str = "line",
                      id_col: str = "line_id") -> tuple[DataFrame, DataFrame]:
-    """Well-formed records and a quarantine ``(line_id, line, reason)`` of the rest."""
+    """Well-formed records and a quarantine ``(line_id, line, reason)`` of the rest.
+
+    The quarantine carries ``id_col`` when the lines have one.
+    """
     keep = list(keep or [])
     ok, key, value = _kv_parts(F.col(line_col))
     good = lines.where(ok).select(*keep, key.alias("key"), value.alias("value"))
     n_commas = F.size(F.split(F.col(line_col), ",", -1)) - 1
     reason = (F.when(F.col(line_col).isNull(), F.lit("null_line"))
               .when(n_commas == 0, F.lit("no_comma")).otherwise(F.lit("too_many_fields")))
-    bad = lines.where(~ok).select(id_col, line_col, reason.alias("reason"))
+    ids = [id_col] if id_col in lines.columns else []
+    bad = lines.where(~ok).select(*ids, line_col, reason.alias("reason"))
     return good, bad
 
 

@@ -162,3 +162,13 @@ def test_file_readers_and_writers(spark, scratch):
     with pytest.raises(PySparkException):
         sources.read_measurements(spark, f"{scratch}/bad").collect()
     assert sources.read_measurements(spark, f"{scratch}/bad", on_error="drop").count() == 1
+
+
+def test_quarantine_of_plain_text_files(spark, scratch):
+    # Made-up lines, one malformed.
+    spark.createDataFrame([("1\t2\t0.5",), ("x",)], "value STRING").coalesce(1).write.text(f"{scratch}/t")
+    good, bad = parse.split_measurements(read_text_lines(spark, f"{scratch}/t"), "three_fields")
+    assert [tuple(r) for r in good.collect()] == [(1, 2, 0.5)]
+    assert [tuple(r) for r in bad.collect()] == [("x", "wrong_field_count")]
+    good, bad = parse.split_key_values(read_text_lines(spark, f"{scratch}/t"))
+    assert good.count() == 0 and bad.count() == 2
