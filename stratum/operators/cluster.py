@@ -77,6 +77,11 @@ def centroid_list(init_centroids: DataFrame, run: str | None = None) -> list[lis
 LITERAL_LIMIT = 4096
 
 
+# The broadcast centroid array is held whole by every executor: at most this
+# many numbers (256 MiB of doubles).
+BROADCAST_LIMIT = 32 * 1024 * 1024
+
+
 def _uses_literals(centroids: Sequence[Sequence[float]]) -> bool:
     return len(centroids) * len(centroids[0]) <= LITERAL_LIMIT
 
@@ -106,6 +111,9 @@ def batch_nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _broadcast(expanded: DataFrame, centroids: Sequence[Sequence[float]]):
+    size = len(centroids) * len(centroids[0])
+    if size > BROADCAST_LIMIT:
+        raise ValueError(f"{size} centroid numbers exceed the broadcast limit of {BROADCAST_LIMIT}")
     return expanded.sparkSession.sparkContext.broadcast(np.asarray(centroids, dtype=float))
 
 

@@ -115,3 +115,11 @@ def test_batch_path_for_large_centroid_sets_matches_numpy(spark, monkeypatch):
     assert res.centroids[4] == [500.0] * 4
     upd = {r["cluster"]: r["n"] for r in K.update_centroids(points_df(spark, x), start, dims=4).collect()}
     assert upd[4] == 0 and sum(upd.values()) == len(x)
+
+
+def test_centroid_sets_beyond_the_broadcast_limit_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(K, "LITERAL_LIMIT", 0)
+    monkeypatch.setattr(K, "BROADCAST_LIMIT", 5)
+    x = blobs(20, 2, seed=4)
+    with pytest.raises(ValueError, match="broadcast limit"):
+        K.kmeans(points_df(spark, x), x[:3].tolist(), iterations=1)
