@@ -242,6 +242,19 @@ def convergence_trace(history: DataFrame) -> DataFrame:
                           (F.col("variation") - F.lag("variation", 1, 0.0).over(w)).alias("change"))
 
 
+def _spread(expanded: DataFrame) -> DataFrame:
+    """The points spread over every core when they arrive in fewer partitions.
+
+    Every round reads the persisted points again, so one exchange before
+    persisting pays for itself when the input would leave cores idle. Input
+    that already has a partition per core is left where it is.
+    """
+    cores = expanded.sparkSession.sparkContext.defaultParallelism
+    if expanded.rdd.getNumPartitions() >= cores:
+        return expanded
+    return expanded.repartition(cores)
+
+
 def kmeans(points: DataFrame, centroids: Sequence[Sequence[float]], iterations: int = 100,
            dims: int | None = None, tolerance: float | None = None,
            count_invalid: bool = True) -> KMeansResult:
@@ -259,7 +272,7 @@ def kmeans(points: DataFrame, centroids: Sequence[Sequence[float]], iterations:
     dims = dims or len(start[0])
     if any(len(c) != dims for c in start):
         raise ValueError("every centroid needs the same number of dimensions")
-    expanded = expand_points(points, dims).persist(StorageLevel.MEMORY_AND_DISK)
+    expanded = _spread(expand_points(points, dims)).persist(StorageLevel.MEMORY_AND_DISK)
     n_invalid = invalid_points(points, dims).count() if count_invalid else 0
     names = dimension_columns(dims)
     current = start
