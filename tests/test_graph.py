@@ -69,3 +69,14 @@ def test_to_triples_from_a_table(spark):
     df = spark.createDataFrame([(1, "x", None), (2, "y", 3.5), (1, "x", None)], "id INT, a STRING, b DOUBLE")
     got = sorted(tuple(r) for r in graph.to_triples(df, "id", ["a", "b"]).collect())
     assert got == [("1", "a", "x"), ("2", "a", "y"), ("2", "b", "3.5")]
+
+
+def test_graph_stored_by_predicate_prunes_scans_and_gives_the_same_answer(spark, scratch, g):
+    graph.write_graph(g, f"{scratch}/graph")
+    stored = spark.read.schema(
+        "subject STRING, predicate STRING, object STRING").parquet(f"{scratch}/graph")
+    got = sorted(tuple(r) for r in graph.hosted_events(stored).collect())
+    want = sorted(tuple(r) for r in graph.hosted_events(g).collect())
+    assert got == want
+    plan = graph.hosted_events(stored)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(predicate" in plan and "(predicate#" in plan
