@@ -80,3 +80,35 @@ def test_graph_stored_by_predicate_prunes_scans_and_gives_the_same_answer(spark,
     assert got == want
     plan = graph.hosted_events(stored)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(predicate" in plan and "(predicate#" in plan
+
+
+def test_hot_host_join_is_split_by_adaptive_execution(spark):
+    # A made-up graph where person/1 hosts seven events in ten.
+    rows = []
+    for e in range(4000):
+        host = 1 if e % 10 < 7 else 2 + e % 97
+        rows += [(f"person/{host}", "hosts", f"event/{e}"), (f"event/{e}", "topic", f"t{e}"),
+                 (f"event/{e}", "starts", "2024-03-01T10:00:00")]
+    rows += [(f"person/{p}", "name", f"n{p}") for p in range(1, 100)]
+    g = graph.load_triples(spark.createDataFrame(rows, "subject STRING, predicate STRING, object STRING"))
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+             "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        df = graph.hosted_events(g)
+        assert df.count() == 4000
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin(skew=true)" in plan
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
