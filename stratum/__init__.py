@@ -7,7 +7,7 @@ Parquet scan, prune columns and run the work inside whole-stage code generation.
 Subpackages:
 
 - ``stratum.functions``: Column expressions (token grammar, bins, date-times, JSON).
-- ``stratum.sources``: declared-schema table readers, raw-line parsers, text writers.
+- ``stratum.sources``: declared-schema table readers, raw-line parsers, text writers, generators.
 - ``stratum.operators``: statistics, histograms, keys, graph patterns, k-means, sketches.
 - ``stratum.plans``: the named queries, each a function of ``(spark, data_root)``.
 - ``stratum.streaming``: checkpointed Structured Streaming versions of the loads and aggregates.

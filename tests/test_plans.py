@@ -70,3 +70,9 @@ def test_no_python_evaluation_in_the_named_queries(spark, root):
     for df in (lines.filtered_profile_report(spark, root), lines.ingest_measure_lines(spark, root),
                graph_plans.events_between(spark, root), clustering.assign_clusters(spark, root)):
         assert not any(n in plan_text(df) for n in PYTHON_NODES)
+
+
+def test_time_range_is_applied_at_the_starts_scan(spark, root):
+    plan = graph_plans.events_between(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.split("\n") if "Filter" in line]
+    assert any("= starts" in f and "timestamp_ntz" in f.lower() for f in filters)
