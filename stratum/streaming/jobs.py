@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stratum.operators.stats import bin_summaries, profile
-from stratum.sources.lines import split_key_values, split_measurements
+from stratum.sources.lines import parse_key_values, split_key_values, split_measurements
 from stratum.sources.tables import read_table_stream
 
 BATCH_COLUMN = "batch_id"
@@ -148,8 +148,6 @@ def key_counts_stream(spark: SparkSession, root: str, out: str, checkpoint: str,
                       available_now: bool = True, trigger_seconds: int | None = None,
                       max_files_per_trigger: int | None = None):
     """Running count per key of well-formed key,value lines, as a changelog of updated keys."""
-    from stratum.sources.lines import parse_key_values
-
     stream = read_table_stream(spark, root, "kv_lines", max_files_per_trigger)
     counts = parse_key_values(stream).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
     return changelog(counts, out, checkpoint, "update", available_now, trigger_seconds)
