@@ -202,3 +202,15 @@ def read_measurements(spark, path: str, layout: str = "three_fields", on_error:
 def read_key_values(spark, path: str, on_error: str = "fail") -> DataFrame:
     """``key, value`` records from text files of ``key,value`` lines at ``path``."""
     return parse_key_values(read_text_lines(spark, path), on_error=on_error)
+
+
+def flag_measurements(lines: DataFrame, layout: str, keep: list[str] | None = None,
+                      line_col: str = "line") -> DataFrame:
+    """Every line with its parsed fields (null where malformed) and a ``well_formed`` flag.
+
+    Lets one aggregate both summarise the good rows and count the rejected
+    lines in a single pass over the input.
+    """
+    keep = list(keep or [])
+    df, names = _with_parsed(lines, layout, line_col)
+    return df.select(*keep, *[F.col(f"_p_{n}").alias(n) for n in names], F.col("_ok").alias("well_formed"))

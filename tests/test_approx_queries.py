@@ -85,3 +85,17 @@ def test_sampled_centroids_ignore_partitioning_and_row_order(spark, data_dir):
     assert [r["cluster"] for r in a] == list(range(6)) and len({r["id"] for r in a}) == 6
     valid = {r["id"] for r in K.valid_points(points).select("id").collect()}
     assert {r["id"] for r in a} <= valid
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_heavy_keys_follow_the_share_rules(spark, data_dir, scale):
+    from collections import Counter
+
+    from stratum.plans import keys
+
+    root = os.path.join(data_dir, scale)
+    counts = Counter(r["key"] for r in read_table(spark, root, "keyed_records").select("key").collect())
+    n = sum(counts.values())
+    got = {r["key"]: r["n_estimate"] for r in keys.approx_heavy_keys(spark, root).collect()}
+    assert {k for k, c in counts.items() if c >= 0.01 * n} <= set(got)
+    assert all(counts[k] >= 0.005 * n and abs(est - counts[k]) <= 0.001 * n for k, est in got.items())
