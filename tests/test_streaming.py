@@ -57,3 +57,17 @@ def test_ingest_stream_splits_rows_and_quarantine(spark, scratch):
                                  keep=["line_id", "file", "line_no"])
     assert rows.count() == good.count() == 30
     assert [tuple(r) for r in bad.select("line_id", "reason").collect()] == [(99, "wrong_field_count")]
+
+
+def test_statement_stream_appends_each_statement_once(spark, scratch):
+    root = f"{scratch}/tables"
+    os.makedirs(root)
+    # Made-up statements in three files, with repeats inside and across files.
+    rows = [(f"event/{i % 7}", "topic", f"t{i % 5}") for i in range(60)]
+    spark.createDataFrame(rows, "subject STRING, predicate STRING, object STRING") \
+        .repartition(3).write.parquet(f"{root}/triples.parquet")
+    out, ckpt = f"{scratch}/g/out", f"{scratch}/g/ckpt"
+    jobs.load_triples_stream(spark, root, out, ckpt, max_files_per_trigger=1)
+    jobs.load_triples_stream(spark, root, out, ckpt, max_files_per_trigger=1)
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    assert got == sorted(set(rows))
