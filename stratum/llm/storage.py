@@ -1,0 +1,20 @@
+"""Intermediate tables in the folder that the whole cluster shares."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+from stratum.session import checkpoint_root
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table once to the shared checkpoint folder and read it back.
+
+    Later steps then start from files that outlive a lost executor, and nothing upstream runs
+    twice. The folder's owner clears it, as with Spark's own checkpoints.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
