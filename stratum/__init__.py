@@ -13,4 +13,11 @@ Subpackages:
 - ``stratum.streaming``: checkpointed Structured Streaming versions of the loads and aggregates.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions that run in Python workers travel with their code, so the workers need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
