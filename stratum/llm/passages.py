@@ -8,17 +8,20 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratum.llm.similar import cells, components, links
 from stratum.llm.storage import stored
 from stratum.llm.words import Shingler, fingerprint
 
-SHINGLE_WORDS, PERCENT, LEAST_WORDS, LONG_WORDS = 5, 80, 20, 120
+SHINGLE_WORDS, PERCENT, LEAST_WORDS = 5, 80, 12
+# Repeated paragraphs count from this many words in a row, with at most GAP characters in between.
+PASSAGE_WORDS, GAP = 30, 120
 ROWS = 2
 RECALL = 0.995
 SENTENCE = re.compile(r"[.!?](?=\s)")
@@ -32,19 +35,17 @@ def bands(percent: int, rows: int = ROWS, recall: float = RECALL) -> int:
 def paragraphs(text: str) -> Iterator[tuple[int, int]]:
     """Character ranges of the paragraphs of a text.
 
-    A paragraph is a line. Long lines are cut at sentence ends that the sentence itself decides on,
-    so that a passage is cut alike wherever it stands.
+    A paragraph is a line, cut further at about every second sentence end. The sentence itself
+    decides whether it ends one, so that a passage is cut alike wherever it stands.
     """
     low = 0
     for line in text.split("\n"):
         high = low + len(line)
-        start = last = low
-        if line.count(" ") > LONG_WORDS:
-            for end in SENTENCE.finditer(text, low, high):
-                sentence, last = text[last:end.end()].strip(), end.end()
-                if sum(sentence[-12:].encode()) % 3 == 0:
-                    yield start, last
-                    start = last
+        start = low
+        for end in SENTENCE.finditer(text, low, high):
+            if sum(text[max(low, end.end() - 12):end.end()].encode()) % 2:
+                yield start, end.end()
+                start = end.end()
         yield start, high
         low = high + 1
 
@@ -61,12 +62,13 @@ def _cut(docs: DataFrame, whole: bool) -> DataFrame:
                 part = batch.slice(at, 200)
                 rows, keys = [], []
                 for doc, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist()):
-                    for no, (low, high) in enumerate(paragraphs(text or "")):
+                    key = crc32((text or "").encode("utf-8", "replace"))
+                    for low, high in paragraphs(text or ""):
                         found = shingler.words(text[low:high])
                         if len(found) < LEAST_WORDS:
                             continue
                         tokens = np.unique(shingler.of_words(found))
-                        rows.append((doc, no, low, high, len(found), fingerprint(tokens)))
+                        rows.append((doc, key, low, high, len(found), fingerprint(tokens)))
                         if not whole:
                             mixed = tokens[:, None] * seeds
                             least = (mixed ^ (mixed >> np.uint64(29))).min(0).reshape(count, ROWS)
@@ -76,13 +78,13 @@ def _cut(docs: DataFrame, whole: bool) -> DataFrame:
                 ends = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
                 flat = pa.array(np.concatenate(keys) if keys else [], pa.int64())
                 yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns), pa.ListArray.from_arrays(ends, flat)],
-                                                 ["doc_id", "no", "start", "end", "n_words", "id", "keys"])
+                                                 ["doc_id", "text_key", "start", "end", "n_words", "id", "keys"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, no long, start long, end long, n_words long, id long, keys array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, text_key long, start long, end long, n_words long, id long, keys array<long>")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """One row per paragraph of 20 words or more that occurs more than once.
+    """One row per paragraph that occurs more than once, within passages of 30 repeated words or more.
 
     Columns: ``doc_id``, ``start`` and ``end`` (characters, end exclusive), ``n_words``, ``passage_id`` (equal for
     copies), ``copies`` and ``removed`` (false for the copy with the smallest ``doc_id`` and start).
@@ -105,5 +107,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "start")
     labelled = cut.drop("keys").join(joined, "id", "left").withColumn("passage_id", F.coalesce("component", "id"))
     classes = labelled.groupBy("passage_id").agg(F.count("*").alias("copies"), F.min(place).alias("first")).where("copies > 1")
-    return labelled.join(classes, "passage_id").select(
-        "doc_id", "start", "end", "n_words", "passage_id", "copies", (place != F.col("first")).alias("removed"))
+    found = labelled.join(classes, "passage_id").withColumn("removed", place != F.col("first"))
+    # A document's repeated paragraphs that follow each other make one passage.
+    order = Window.partitionBy("doc_id", "text_key").orderBy("start")
+    found = found.withColumn("opens", (F.col("start") - F.lag("end", 1, -GAP - 1).over(order) > GAP).cast("int"))
+    found = found.withColumn("run", F.sum("opens").over(order))
+    found = found.withColumn("run_words", F.sum("n_words").over(Window.partitionBy("doc_id", "text_key", "run")))
+    return found.where(F.col("run_words") >= PASSAGE_WORDS).select(
+        "doc_id", "start", "end", "n_words", "passage_id", "copies", "removed")

@@ -22,8 +22,10 @@ WINDOW, STRIDE = 32, 16
 HIDDEN, SIZE, HASHES = 8, 12, 1 << 14
 GRAMS = (3, 5)
 # Labelled rows learnt from, for each label, and the longest text among them.
-SAMPLE_DOCS, SAMPLE_CHARS = 1200, 4000
-ROUNDS = 12
+SAMPLE_DOCS, SAMPLE_CHARS = 1500, 4000
+ROUNDS = 8
+# From this round on, texts whose score contradicts their label by more than DOUBT are taken as mislabelled.
+TRUSTED, DOUBT = 3, 0.85
 CACHED_WORDS = 150_000
 
 
@@ -172,6 +174,8 @@ def train(texts: list[str], labels: list[int]) -> Network:
         worst = order[np.r_[True, owner[order][1:] != owner[order][:-1]]]
         # The first rounds and every clean text also learn from windows drawn at random.
         drawn = rng.permutation(len(owner))[:len(texts)]
+        if turn >= TRUSTED:
+            worst = worst[np.abs(_sigmoid(score[worst]) - truth[owner[worst]]) < DOUBT]
         chosen = np.concatenate([worst, drawn if turn < 2 else drawn[truth[owner[drawn]] == 0]])
         for batch in np.array_split(rng.permutation(chosen), max(1, len(chosen) // 96)):
             used, local = np.unique(index[:, batch], return_inverse=True)
