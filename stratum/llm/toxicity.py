@@ -1,7 +1,7 @@
 """Toxicity score from a small bidirectional gated recurrent network with attention pooling.
 
-A word enters as the sum of a vector for the word and one for its characters, taken from hashed byte
-n-grams. Each text is scored over all overlapping windows and gets the score of its worst one. The
+A word enters as the sum of a vector for the word and one for its characters, taken from its
+hashed beginnings. Each text is scored over all overlapping windows and gets the score of its worst one. The
 network is trained in NumPy on a bounded sample of labelled rows; a toxic text teaches by its worst
 window, since its label does not say where the toxic words are.
 """
@@ -20,12 +20,11 @@ from stratum.llm.decontaminate import words
 
 WINDOW, STRIDE = 32, 16
 HIDDEN, SIZE, HASHES = 8, 12, 1 << 14
-GRAMS = (3, 5)
+# Lengths in bytes of the word beginnings that are hashed, the mark of the start included.
+STARTS = (4, 5, 6, 7, 8)
 # Labelled rows learnt from, for each label, and the longest text among them.
 SAMPLE_DOCS, SAMPLE_CHARS = 1500, 4000
 ROUNDS = 8
-# From this round on, texts whose score contradicts their label by more than DOUBT are taken as mislabelled.
-TRUSTED, DOUBT = 3, 0.85
 CACHED_WORDS = 150_000
 
 
@@ -34,17 +33,17 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _grams(found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed byte n-grams of words with marked ends, and the word each belongs to."""
+    """Hashed beginnings of words with marked ends, and the word each belongs to."""
     text = np.frombuffer(b"".join(b"<%b>" % w for w in found), np.uint8).astype(np.int64)
     owner = np.repeat(np.arange(len(found)), [len(w) + 2 for w in found])
     hashes, owners = [], []
-    for n in GRAMS:
+    for n in STARTS:
         count = max(0, len(text) - n + 1)
         h = np.full(count, n, np.int64)
         for i in range(n):
             h = (h * 1_000_003 + text[i:i + count]) & 0xFFFFFFFFFFFF
-        inside = owner[:count] == owner[len(text) - count:]
-        hashes.append(((h ^ (h >> 17)) % HASHES)[inside])
+        inside = (owner[:count] == owner[len(text) - count:]) & (text[:count] == ord("<"))
+        hashes.append(((h ^ (h >> 17) ^ len(hashes)) % HASHES)[inside])
         owners.append(owner[:count][inside])
     return np.concatenate(hashes), np.concatenate(owners)
 
@@ -174,8 +173,6 @@ def train(texts: list[str], labels: list[int]) -> Network:
         worst = order[np.r_[True, owner[order][1:] != owner[order][:-1]]]
         # The first rounds and every clean text also learn from windows drawn at random.
         drawn = rng.permutation(len(owner))[:len(texts)]
-        if turn >= TRUSTED:
-            worst = worst[np.abs(_sigmoid(score[worst]) - truth[owner[worst]]) < DOUBT]
         chosen = np.concatenate([worst, drawn if turn < 2 else drawn[truth[owner[drawn]] == 0]])
         for batch in np.array_split(rng.permutation(chosen), max(1, len(chosen) // 96)):
             used, local = np.unique(index[:, batch], return_inverse=True)
