@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratum.llm.bloom import bloom_filter, possible
 from stratum.llm.similar import cells, components, links
 from stratum.llm.storage import stored
 from stratum.llm.words import Shingler, fingerprint
@@ -71,13 +72,17 @@ def ngram_components(docs: DataFrame, width: int = 3, percent: int = 90) -> Data
              .groupBy("id").agg(F.count("*").alias("alone")))
     open_sets = stored(classes.join(alone, "id", "left").where(F.coalesce("alone", F.lit(0)) < _prefix("n", percent))
                        .select(F.col("id").alias("expected"), F.col("first_doc").alias("doc_id")), "open-sets")
-    texts = docs.select("doc_id", "text").join(open_sets.select("doc_id").distinct(), "doc_id", "left_semi")
+    # The filter keeps most texts out of the shuffle that the join may need.
+    wanted = open_sets.select("doc_id").where("doc_id is not null").distinct()
+    texts = (docs.select("doc_id", "text").where(possible(F.col("doc_id"), bloom_filter(wanted.toDF("entry")).scalar()))
+             .join(wanted, "doc_id", "left_semi"))
     sets = stored(shingle_sets(texts, width).join(open_sets, "doc_id").where("id = expected")
                   .dropDuplicates(["id"]).select("id", "n", "tokens"), "shingle-sets")
 
-    held = sets.select("id", "n", F.explode("tokens").alias("token"))
+    held = sets.select("id", F.explode("tokens").alias("token"))
     often = held.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
-    ordered = held.join(often, "token").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("common"))
+    ordered = (held.join(often, "token").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("common"))
+               .join(sets.select("id", "n"), "id"))
     left = (_prefix("n", percent) - (F.col("n") - F.size("common"))).cast("int")
     prefixes = ordered.where(left > 0).select("id", "n", F.slice("common", F.lit(1), left).alias("prefix"))
 

@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratum.llm.bloom import bloom_filter, possible
 from stratum.llm.similar import cells, components, links
 from stratum.llm.storage import stored
-from stratum.llm.words import Shingler, fingerprint
+from stratum.llm.words import Shingler, fingerprint, split
 
 SHINGLE_WORDS, PERCENT, LEAST_WORDS = 5, 80, 12
 # Repeated paragraphs count from this many words in a row, with at most GAP characters in between.
@@ -52,31 +53,46 @@ def paragraphs(text: str) -> Iterator[tuple[int, int]]:
 
 def _cut(docs: DataFrame, whole: bool) -> DataFrame:
     """A row per paragraph, with its shingles if ``whole``, or else its band keys, in ``keys``."""
-    count = bands(PERCENT)
-    seeds = np.random.default_rng(5).integers(1, 1 << 62, ROWS * count, dtype=np.uint64) | np.uint64(1)
+    count_bands = bands(PERCENT)
+    seeds = np.random.default_rng(5).integers(1, 1 << 62, ROWS * count_bands, dtype=np.uint64) | np.uint64(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(SHINGLE_WORDS)
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.slice(at, 200)
-                rows, keys = [], []
+                rows, held = [], []
                 for doc, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist()):
-                    key = crc32((text or "").encode("utf-8", "replace"))
-                    for low, high in paragraphs(text or ""):
-                        found = shingler.words(text[low:high])
-                        if len(found) < LEAST_WORDS:
-                            continue
-                        tokens = np.unique(shingler.of_words(found))
-                        rows.append((doc, key, low, high, len(found), fingerprint(tokens)))
-                        if not whole:
-                            mixed = tokens[:, None] * seeds
-                            least = (mixed ^ (mixed >> np.uint64(29))).min(0).reshape(count, ROWS)
-                            tokens = least[:, 0] * np.uint64(0x9E3779B97F4A7C15) + least[:, 1] + np.arange(count, dtype=np.uint64)
-                        keys.append(tokens.view(np.int64))
-                columns = list(zip(*rows)) or [[]] * 6
-                ends = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
-                flat = pa.array(np.concatenate(keys) if keys else [], pa.int64())
+                    text = text or ""
+                    key = crc32(text.encode("utf-8", "replace"))
+                    for low, high in paragraphs(text):
+                        found = split(text[low:high])
+                        if len(found) >= LEAST_WORDS:
+                            rows.append((doc, key, low, high, len(found)))
+                            held.append(found)
+                # The shingles of all paragraphs, one after the other, without those that cross an end.
+                sizes = np.array([len(found) for found in held], np.int64)
+                counts = sizes - SHINGLE_WORDS + 1
+                starts = np.cumsum(counts) - counts
+                tokens = shingler.of_words(shingler.hashed([word for found in held for word in found]))
+                tokens = tokens[np.arange(counts.sum()) + np.repeat(np.cumsum(sizes) - sizes - starts, counts)]
+                ids = [fingerprint(tokens[low:low + count]) for low, count in zip(starts.tolist(), counts.tolist())]
+                if whole:
+                    owner = np.repeat(np.arange(len(rows)), counts)
+                    order = np.lexsort((tokens, owner))
+                    tokens, owner = tokens[order], owner[order]
+                    new = np.r_[True, (tokens[1:] != tokens[:-1]) | (owner[1:] != owner[:-1])][:len(tokens)]
+                    keys, lengths = tokens[new], np.bincount(owner[new], minlength=len(rows))
+                else:
+                    least = np.zeros((len(rows), ROWS * count_bands), np.uint64)
+                    for k, seed in enumerate(seeds if len(rows) else ()):
+                        mixed = tokens * seed
+                        least[:, k] = np.minimum.reduceat(mixed ^ (mixed >> np.uint64(29)), starts)
+                    keys = (least[:, ::2] * np.uint64(0x9E3779B97F4A7C15) + least[:, 1::2] + np.arange(count_bands, dtype=np.uint64)).ravel()
+                    lengths = np.full(len(rows), count_bands)
+                columns = [*(list(zip(*rows)) or [[]] * 5), ids]
+                ends = pa.array(np.cumsum([0, *lengths]), pa.int32())
+                flat = pa.array(keys.view(np.int64))
                 yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns), pa.ListArray.from_arrays(ends, flat)],
                                                  ["doc_id", "text_key", "start", "end", "n_words", "id", "keys"])
 
@@ -99,7 +115,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     met = stored(cells(postings), "cells")
 
     wanted = cut.join(met.select("id").distinct(), "id").groupBy("id").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.select("doc_id", "text").join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
+    wanted = wanted.select("doc_id").where("doc_id is not null").distinct()
+    # The filter keeps most texts out of the shuffle that the join may need.
+    texts = (docs.select("doc_id", "text").where(possible(F.col("doc_id"), bloom_filter(wanted.toDF("entry")).scalar()))
+             .join(wanted, "doc_id", "left_semi"))
     sets = stored(_cut(texts, whole=True).select("id", "keys").join(met.select("id").distinct(), "id", "left_semi")
                   .dropDuplicates(["id"]).withColumnRenamed("keys", "tokens"), "paragraph-sets")
     joined = components(links(sets, met, PERCENT))

@@ -85,4 +85,7 @@ def judge(docs: DataFrame, rules: dict[str, Rule] = RULES) -> DataFrame:
 
 def keep_good(docs: DataFrame, rules: dict[str, Rule] = RULES) -> DataFrame:
     """The rows of ``docs`` that pass every rule, with their own columns."""
-    return judge(docs, rules).where("kept").select("row.*")
+    # An expression that Spark takes as not deterministic keeps the filter above the projection.
+    # Pushed below it, the filter would work out the measures again for every element they visit.
+    here = F.monotonically_increasing_id() >= 0
+    return judge(docs, rules).withColumn("kept", F.col("kept") & here).where("kept").select("row.*")

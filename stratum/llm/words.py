@@ -10,6 +10,11 @@ LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\x0b\x0c", b"abcdefghijklmno
 CACHED_WORDS = 300_000
 
 
+def split(text: str) -> list[bytes]:
+    """The words of a text, with A to Z in lower case."""
+    return text.encode("utf-8", "replace").translate(LOWER).split()
+
+
 def _mixed(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit numbers; equal input gives equal output."""
     for _ in range(2):
@@ -29,8 +34,11 @@ class Shingler:
         self.known: dict[bytes, int] = {}
 
     def words(self, text: str) -> np.ndarray:
-        """One hash per word."""
-        found = text.encode("utf-8", "replace").translate(LOWER).split()
+        """One hash per word of a text."""
+        return self.hashed(split(text))
+
+    def hashed(self, found: list[bytes]) -> np.ndarray:
+        """One hash per given word."""
         known = self.known
         if len(known) > CACHED_WORDS:
             known.clear()
