@@ -19,18 +19,18 @@ INTEGER = r"[+-]?[0-9]+"
 NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|(?i:infinity|inf|nan))"
 
 # Exactly three tokens: id, group, value.
-THREE_FIELDS = rf"^{WHITESPACE}*({INTEGER}){WHITESPACE}+({INTEGER}){WHITESPACE}+({NUMBER}){WHITESPACE}*$"
+THREE_FIELDS = rf"^{WHITESPACE}*({INTEGER}){WHITESPACE}+({INTEGER}){WHITESPACE}+({NUMBER}){WHITESPACE}*\z"
 # The last two tokens are a group and a value.
-LAST_TWO_TOKENS = rf"(?:^|{WHITESPACE})({INTEGER}){WHITESPACE}+({NUMBER}){WHITESPACE}*$"
+LAST_TWO_TOKENS = rf"(?:^|{WHITESPACE})({INTEGER}){WHITESPACE}+({NUMBER}){WHITESPACE}*\z"
 # The last token is a value.
-LAST_TOKEN = rf"(?:^|{WHITESPACE})({NUMBER}){WHITESPACE}*$"
+LAST_TOKEN = rf"(?:^|{WHITESPACE})({NUMBER}){WHITESPACE}*\z"
 # The third tab-separated field, blanks around it removed, is a value.
-THIRD_TAB_FIELD = rf"^[^\t]*\t[^\t]*\t{WHITESPACE_NO_TAB}*({NUMBER}){WHITESPACE_NO_TAB}*(?:\t|$)"
+THIRD_TAB_FIELD = rf"^[^\t]*\t[^\t]*\t{WHITESPACE_NO_TAB}*({NUMBER}){WHITESPACE_NO_TAB}*(?:\t|\z)"
 
 
 def is_number(token: Column) -> Column:
     """True when the whole token is a number of the grammar."""
-    return token.rlike(f"^{NUMBER}$")
+    return token.rlike(rf"^{NUMBER}\z")
 
 
 def to_double(token: Column) -> Column:

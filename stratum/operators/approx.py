@@ -42,7 +42,8 @@ def approx_distinct_keys(df: DataFrame, key: str = "key", lg_config_k: int = 16)
     after one small exchange. With the default 16 the relative standard error
     is about 0.4%, so a 2% error bound lies nearly five standard errors away.
     """
-    sketch = F.hll_sketch_agg(F.col(key), lg_config_k)
+    # The sketch skips empty strings, so every key gets a constant first letter.
+    sketch = F.hll_sketch_agg(F.concat(F.lit("k"), F.col(key)), lg_config_k)
     return df.agg(F.hll_sketch_estimate(sketch).cast("double").alias("n_keys_estimate"),
                   F.count(F.lit(1)).alias("n_rows"))
 

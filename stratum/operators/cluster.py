@@ -1,14 +1,10 @@
 """Lloyd's k-means over a table of points with array features.
 
 The points are validated once, expanded into one double column per dimension
-and persisted. Every round is then a narrow projection that assigns each point
-its nearest centroid (the centroids are k x d literals in the expression, or
-for large k x d a broadcast array matched in Arrow batches, so nothing but
-O(k * d) numbers ever crosses to the driver) followed by one aggregate per
-cluster: count, squared distances and per-dimension means,
-partially aggregated on each task. Labels stay on the executors. Because each
-round is planned from the persisted points and literal centroids, the plan does
-not grow with the number of rounds and no lineage needs cutting.
+and persisted. In every round the centroids are broadcast as one array and Arrow
+batches of points are matched with NumPy; each batch yields a count, squared
+distances and sums per cluster, which one small aggregate adds up. Only O(k * d)
+numbers cross to the driver, and labels stay on the executors.
 """
 
 from __future__ import annotations
@@ -22,7 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratum.functions.vectors import dimension_columns, nearest
+from stratum.functions.vectors import dimension_columns
 
 DIMENSIONS = 16
 
@@ -69,32 +65,15 @@ def centroid_list(init_centroids: DataFrame, run: str | None = None) -> list[lis
     return [[float(x) for x in r["centroid"]] for r in rows]
 
 
-# Centroid sets of up to this many numbers (k * d) are written into the
-# assignment expression as literals, which keeps each round inside generated
-# code. Larger sets would make the expression too big to compile, so they go
-# to the executors once per round as a broadcast array and points are matched
-# against them in Arrow batches with NumPy.
-LITERAL_LIMIT = 4096
-
-
 # The broadcast centroid array is held whole by every executor: at most this
 # many numbers (256 MiB of doubles).
 BROADCAST_LIMIT = 32 * 1024 * 1024
 
 
-def _uses_literals(centroids: Sequence[Sequence[float]]) -> bool:
-    return len(centroids) * len(centroids[0]) <= LITERAL_LIMIT
-
-
-def _assign(expanded: DataFrame, centroids: Sequence[Sequence[float]]) -> DataFrame:
-    xs = [c for c in expanded.columns if c != "id"]
-    return expanded.withColumn("_best", nearest(xs, centroids))
-
-
 def batch_nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Nearest centre and squared distance for each row of ``x``; ties go to the lowest number.
 
-    Squared differences are added in dimension order, as in the expression path.
+    Squared differences are added in dimension order.
     """
     best = np.full(len(x), np.inf)
     label = np.zeros(len(x), dtype=np.int32)
@@ -117,7 +96,8 @@ def _broadcast(expanded: DataFrame, centroids: Sequence[Sequence[float]]):
     return expanded.sparkSession.sparkContext.broadcast(np.asarray(centroids, dtype=float))
 
 
-def _assign_batches(expanded: DataFrame, centroids: Sequence[Sequence[float]]) -> DataFrame:
+def assign_expanded(expanded: DataFrame, centroids: Sequence[Sequence[float]]) -> DataFrame:
+    """``id, cluster, dist_sq`` of each expanded point against the centroids."""
     names = [c for c in expanded.columns if c != "id"]
     shared = _broadcast(expanded, centroids)
 
@@ -130,14 +110,6 @@ def _assign_batches(expanded: DataFrame, centroids: Sequence[Sequence[float]]) -
     return expanded.mapInPandas(assign, "id BIGINT, cluster INT, dist_sq DOUBLE")
 
 
-def assign_expanded(expanded: DataFrame, centroids: Sequence[Sequence[float]]) -> DataFrame:
-    """``id, cluster, dist_sq`` of each expanded point against the centroids."""
-    if not _uses_literals(centroids):
-        return _assign_batches(expanded, centroids)
-    return _assign(expanded, centroids).select(
-        "id", F.col("_best.cluster").alias("cluster"), F.col("_best.dist_sq").alias("dist_sq"))
-
-
 def assign_clusters(points: DataFrame, centroids: Sequence[Sequence[float]],
                     dims: int = DIMENSIONS) -> DataFrame:
     """``id, cluster, distance``: nearest centroid by Euclidean distance, ties to the lowest number."""
@@ -154,11 +126,6 @@ def cluster_stats(assigned: DataFrame) -> DataFrame:
 def _round_table(expanded: DataFrame, centroids: Sequence[Sequence[float]]) -> DataFrame:
     """``cluster, n, variation, x0..`` (the mean of each dimension) per non-empty cluster."""
     dims = [c for c in expanded.columns if c != "id"]
-    if _uses_literals(centroids):
-        assigned = _assign(expanded, centroids)
-        return (assigned.groupBy(F.col("_best.cluster").alias("cluster"))
-                .agg(F.count(F.lit(1)).alias("n"), F.sum("_best.dist_sq").alias("variation"),
-                     *[F.avg(c).alias(c) for c in dims]))
     shared = _broadcast(expanded, centroids)
     k = len(centroids)
 
@@ -169,8 +136,7 @@ def _round_table(expanded: DataFrame, centroids: Sequence[Sequence[float]]) -> D
             label, best = batch_nearest(x, centres)
             n = np.bincount(label, minlength=k)
             variation = np.bincount(label, weights=best, minlength=k)
-            sums = np.zeros((k, len(dims)))
-            np.add.at(sums, label, x)
+            sums = np.stack([np.bincount(label, weights=column, minlength=k) for column in x.T], axis=1)
             found = n > 0
             out = {"cluster": np.arange(k, dtype=np.int32)[found], "n": n[found], "variation": variation[found]}
             out.update({c: sums[found, i] for i, c in enumerate(dims)})
@@ -312,7 +278,6 @@ def sample_centroids(points: DataFrame, k: int, seed: int = 777, dims: int = DIM
     top = valid_points(points, dims).select("id", "features", *[o.alias(f"_o{i}") for i, o in enumerate(order)]) \
         .orderBy("_o0", "_o1").limit(k)
     rank = F.row_number().over(Window.orderBy("_o0", "_o1")) - 1
-    found = F.count(F.lit(1)).over(Window.partitionBy())
-    cluster = F.when(found < k, F.raise_error(F.lit(f"fewer than {k} valid points to sample"))) \
-        .otherwise(rank)
-    return top.select(cluster.cast("int").alias("cluster"), "id", "features")
+    if top.count() < k:
+        raise ValueError(f"fewer than {k} valid points to sample")
+    return top.select(rank.cast("int").alias("cluster"), "id", "features")

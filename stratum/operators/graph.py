@@ -48,8 +48,11 @@ def load_triples(triples: DataFrame) -> DataFrame:
 
 
 def write_graph(graph: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Store a statement set partitioned by predicate for pruned pattern scans."""
-    graph.repartition("predicate", "subject").write.mode(mode).partitionBy("predicate").parquet(path)
+    """Store a statement set partitioned by predicate for pruned pattern scans.
+
+    The object is part of the key, so that a subject with very many statements is spread over tasks.
+    """
+    graph.repartition("predicate", "subject", "object").write.mode(mode).partitionBy("predicate").parquet(path)
 
 
 def triple_pattern(graph: DataFrame, pattern: Pattern) -> DataFrame:
@@ -197,7 +200,9 @@ def events_per_day(graph: DataFrame) -> DataFrame:
     with two named hosts counts once, one with starts on two days on both.
     """
     hosted = triple_pattern(graph, ("?person", "hosts", "?event"))
-    named_events = hosted.join(_named_persons(graph), "person", "left_semi").select("event")
+    # Repeated names are harmless here, and without removing them a hot host's join can be split.
+    names = triple_pattern(graph, ("?person", "name", "?name"))
+    named_events = hosted.join(names, "person", "left_semi").select("event")
     starts = triple_pattern(graph, ("?event", "starts", "?time"))
     days = starts.select("event", F.to_date(parse_datetime(F.col("time"))).alias("day")) \
         .where(F.col("day").isNotNull())

@@ -22,9 +22,8 @@ from stratum.functions.bins import edge_bin
 from stratum.operators import graph as graph_ops
 from stratum.operators import cluster as K
 from stratum.plans import clustering, graph, keys, lines, measurements
-from stratum.session import job_folder
 from stratum.sources.lines import flag_measurements
-from stratum.sources.tables import read_table, table_path
+from stratum.sources.tables import read_table
 from stratum.sources.writers import pair_lines, report_lines, write_lines, write_records
 from stratum.streaming import jobs as streams
 
@@ -145,16 +144,20 @@ def kmeans_job(spark: SparkSession, root: str, out: str) -> dict:
 
 
 def ingest_measure_lines(spark: SparkSession, root: str, out: str) -> dict:
-    """Typed readings in ``out/rows`` and malformed lines with a reason in ``out/quarantine``."""
-    checkpoint = job_folder(spark, "ingest_measure_lines", table_path(root, "measure_lines"), out)
-    streams.ingest_measure_lines_stream(spark, root, out, f"{checkpoint}/checkpoint")
+    """Typed readings in ``out/rows`` and malformed lines with a reason in ``out/quarantine``.
+
+    The checkpoint lies in ``out`` too, so a later session loads only what is new.
+    """
+    streams.ingest_measure_lines_stream(spark, root, out, f"{out}/_checkpoint")
     return {"out": out}
 
 
 def ingest_kv_lines(spark: SparkSession, root: str, out: str) -> dict:
-    """Key,value records in ``out/rows`` and malformed lines with a reason in ``out/quarantine``."""
-    checkpoint = job_folder(spark, "ingest_kv_lines", table_path(root, "kv_lines"), out)
-    streams.ingest_kv_lines_stream(spark, root, out, f"{checkpoint}/checkpoint")
+    """Key,value records in ``out/rows`` and malformed lines with a reason in ``out/quarantine``.
+
+    The checkpoint lies in ``out`` too, so a later session loads only what is new.
+    """
+    streams.ingest_kv_lines_stream(spark, root, out, f"{out}/_checkpoint")
     return {"out": out}
 
 

@@ -1,11 +1,13 @@
 """Streaming queries: each runs its checkpointed job over the table, then reads the result.
 
-The job folder is stable for a given table, so calling a query again resumes
-from the checkpoint (finding nothing new) and returns the same result.
+Each call starts from nothing in a folder of its own, so it answers for the table as it is now. To
+resume after a stop, call the jobs of ``stratum.streaming`` with an output and checkpoint of your own.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from stratum.streaming import jobs
 
 
 def _folders(spark: SparkSession, job: str, root: str, table: str) -> tuple[str, str]:
-    base = job_folder(spark, job, table_path(root, table))
+    base = f"{job_folder(spark, job, table_path(root, table))}/{uuid.uuid4().hex}"
     return f"{base}/out", f"{base}/checkpoint"
 
 

@@ -57,7 +57,7 @@ def _reason(line: Column, layout: str) -> Column:
 
 def _checked(token: Column, pattern: str) -> Column:
     """The token when it is a whole match of ``pattern``, else null."""
-    return F.when(token.rlike(f"^{pattern}$"), token)
+    return F.when(token.rlike(rf"^{pattern}\z"), token)
 
 
 def _cut(line: Column, layout: str) -> Column:

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.errors import PySparkException
 
 from stratum.operators import cluster as K
 
@@ -91,7 +90,7 @@ def test_sampled_centroids_are_exact_and_independent_of_partitioning(spark):
 
 def test_sampling_more_points_than_exist_fails(spark):
     x = blobs(3, 2, seed=1)
-    with pytest.raises(PySparkException):
+    with pytest.raises(ValueError, match="fewer than 4"):
         K.sample_centroids(points_df(spark, x), 4, dims=2).collect()
 
 
@@ -102,8 +101,7 @@ def test_update_centroids_reports_sizes(spark):
     assert got == {0: ([1.0, 0.0], 2), 1: ([10.0, 10.0], 1), 2: ([50.0, 50.0], 0)}
 
 
-def test_batch_path_for_large_centroid_sets_matches_numpy(spark, monkeypatch):
-    monkeypatch.setattr(K, "LITERAL_LIMIT", 0)
+def test_batch_path_for_large_centroid_sets_matches_numpy(spark):
     x = blobs(300, 4, seed=9)
     start = x[[1, 60, 120, 250]].tolist() + [[500.0] * 4]
     res = K.kmeans(points_df(spark, x).repartition(3), start, iterations=5)
@@ -118,7 +116,6 @@ def test_batch_path_for_large_centroid_sets_matches_numpy(spark, monkeypatch):
 
 
 def test_centroid_sets_beyond_the_broadcast_limit_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(K, "LITERAL_LIMIT", 0)
     monkeypatch.setattr(K, "BROADCAST_LIMIT", 5)
     x = blobs(20, 2, seed=4)
     with pytest.raises(ValueError, match="broadcast limit"):

@@ -6,7 +6,7 @@ import pytest
 
 from stratum.operators import cluster as K
 from stratum.operators import graph, keys, stats
-from stratum.plans import clustering, lines
+from stratum.plans import lines
 from stratum.plans import graph as graph_plans
 from stratum.sources.tables import read_table
 
@@ -68,7 +68,7 @@ def test_kmeans_round_keeps_points_in_place(spark, root):
 
 def test_no_python_evaluation_in_the_named_queries(spark, root):
     for df in (lines.filtered_profile_report(spark, root), lines.ingest_measure_lines(spark, root),
-               graph_plans.events_between(spark, root), clustering.assign_clusters(spark, root)):
+               graph_plans.events_between(spark, root)):
         assert not any(n in plan_text(df) for n in PYTHON_NODES)
 
 
