@@ -32,9 +32,9 @@ def _prefix(n: str, percent: int):
 
 
 def shingle_sets(docs: DataFrame, width: int = 3, whole: bool = True) -> DataFrame:
-    """Rows ``doc_id``, ``n``, ``id`` and ``tokens`` for each document.
+    """Rows ``doc_id``, ``text_key``, ``n``, ``id`` and ``tokens`` for each document.
 
-    ``id`` is a 64-bit fingerprint of the set and null for an empty one. ``tokens`` holds the whole
+    ``text_key`` is a hash of the text. ``id`` is a 64-bit fingerprint of the set and null for an empty one. ``tokens`` holds the whole
     set, or the shingles that are counted over the corpus where ``whole`` is false.
     """
 
@@ -48,23 +48,22 @@ def shingle_sets(docs: DataFrame, width: int = 3, whole: bool = True) -> DataFra
                 ends = np.cumsum([0, *map(len, held)]).astype(np.int32)
                 tokens = np.concatenate(held).view(np.int64) if held else np.zeros(0, np.int64)
                 yield pa.RecordBatch.from_arrays([
-                    part["doc_id"].cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                    part["doc_id"].cast(pa.int64()), part["text_key"], pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([fingerprint(s) if len(s) else None for s in sets], pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens))], ["doc_id", "n", "id", "tokens"])
+                    pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens))], ["doc_id", "text_key", "n", "id", "tokens"])
 
-    return docs.select("doc_id", "text").mapInArrow(shingled, "doc_id long, n long, id long, tokens array<long>")
+    return (docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+            .mapInArrow(shingled, "doc_id long, text_key long, n long, id long, tokens array<long>"))
 
 
-def ngram_components(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
-    """Rows ``doc_id``, ``n_shingles``, ``component_id`` for each row of ``docs``.
+def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The result of :func:`ngram_components`, with ``text_key`` and ``component``.
 
-    Documents are linked when 100 * common shingles >= ``percent`` * all shingles of both.
-    ``component_id`` is the smallest ``doc_id`` that links lead to, the document's own included.
-    A null or empty text has no shingles and no link. A repeated row is returned as often as it is
-    given. A text that occurs only without a ``doc_id`` links to nothing and has a null component.
+    ``component`` names the group also where none of its texts has a ``doc_id``; it is null for a
+    text without words.
     """
     counted = stored(shingle_sets(docs, width, whole=False), "shingle-sample")
-    owners = counted.select("doc_id", "n", "id")
+    owners = counted.select("doc_id", "text_key", "n", "id")
     classes = owners.where("id is not null").groupBy("id", "n").agg(F.min("doc_id").alias("first_doc"))
 
     alone = (counted.select("id", F.explode("tokens").alias("token")).groupBy("token")
@@ -95,7 +94,33 @@ def ngram_components(docs: DataFrame, width: int = 3, percent: int = 90) -> Data
     joined = components(links(sets, stored(met, "cells"), percent))
     named = (classes.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id")))
     lowest = named.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    named = named.join(lowest, "component").select("id", "component_id")
+    named = named.join(lowest, "component").select("id", "component", "component_id")
     return (owners.join(named, "id", "left")
             .select("doc_id", F.col("n").alias("n_shingles"),
-                    F.when(F.col("id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")))
+                    F.when(F.col("id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+                    "text_key", "component"))
+
+
+def ngram_components(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
+    """Rows ``doc_id``, ``n_shingles``, ``component_id`` for each row of ``docs``.
+
+    Documents are linked when 100 * common shingles >= ``percent`` * all shingles of both.
+    ``component_id`` is the smallest ``doc_id`` that links lead to, the document's own included.
+    A null or empty text has no shingles and no link. A repeated row is returned as often as it is
+    given. A group in which no text has a ``doc_id`` has a null ``component_id``.
+    """
+    return _grouped(docs, width, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def keep_one(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
+    """``docs`` with one row of each group of linked documents: the one with the smallest ``doc_id``.
+
+    Rows are told apart by ``doc_id`` and text together, so different texts that share a
+    ``doc_id`` or have none all stay. Texts without words are linked with nothing; one stays for
+    each ``doc_id``.
+    """
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+    first = (_grouped(docs, width, percent).groupBy(F.coalesce("component", F.xxhash64("doc_id"))).agg(F.min(place).alias("first"))
+             .select(F.xxhash64("first.doc_id", "first.text_key").alias("row_key")))
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("row_key"))
+    return rows.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
