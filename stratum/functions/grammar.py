@@ -36,10 +36,9 @@ def is_number(token: Column) -> Column:
 def to_double(token: Column) -> Column:
     """Convert a token already known to match NUMBER; nan gives NaN, inf gives infinity.
 
-    Spark's cast reads every spelling of the grammar except a signed nan, so
-    for a valid token a failed cast can only mean NaN.
+    A token that is no number gives null.
     """
-    return F.when(token.isNotNull(), F.coalesce(token.try_cast("double"), F.lit(float("nan"))))
+    return F.when(token.rlike(r"^[+-]?(?i:nan)\z"), F.lit(float("nan"))).otherwise(token.try_cast("double"))
 
 
 def to_long(token: Column) -> Column:

@@ -42,11 +42,6 @@ def squared_distance_sql(columns: Sequence[str], centre: Sequence[float]) -> str
     return total
 
 
-def squared_distance(columns: Sequence[str], centre: Sequence[float]) -> Column:
-    """Sum of squared differences between the named columns and a centre."""
-    return F.expr(squared_distance_sql(columns, centre))
-
-
 def nearest(columns: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
     """Struct (dist_sq, cluster) of the nearest centre; ties go to the lowest cluster.
 

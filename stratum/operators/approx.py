@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratum.operators.keys import key_counts
 from stratum.operators.stats import valid_values
 
 DECILES = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
@@ -28,7 +28,7 @@ def approx_quantiles(df: DataFrame, value: str = "value", probabilities: Sequenc
 
 
 def approx_median_per_group(df: DataFrame, group: str = "grp", value: str = "value",
-                            accuracy: int = 10_000) -> DataFrame:
+                            accuracy: int = 1000) -> DataFrame:
     """``grp, median`` per non-null group, within a rank error of ``n / accuracy``."""
     rows = valid_values(df, value).where(F.col(group).isNotNull())
     return rows.groupBy(group).agg(F.percentile_approx(F.col(value), 0.5, accuracy).alias("median"))
@@ -49,13 +49,13 @@ def approx_distinct_keys(df: DataFrame, key: str = "key", lg_config_k: int = 16)
 
 
 def approx_heavy_keys(df: DataFrame, key: str = "key", share: float = 0.01) -> DataFrame:
-    """Keys holding at least ``share`` of all rows, with their count.
+    """Keys holding at least ``share`` of all rows, with their estimated count.
 
-    The counts are exact: a partial aggregate per task (spilling to disk when a
-    task holds more keys than fit in memory) and one exchange, so memory per
-    task stays bounded. The row total is a scalar subquery over the same scan.
+    Each task keeps a frequent-items sketch of ``100 / share`` keys, and only the
+    sketches are exchanged. An estimate is never too low, and too high by at most
+    a twentieth of ``share`` of all rows, so no heavy key is missed.
     """
-    total = df.select(F.count(F.lit(1))).scalar()
-    counts = key_counts(df, key)
-    return counts.where(F.col("n") >= F.lit(share) * total).select(
-        key, F.col("n").cast("double").alias("n_estimate"))
+    sketch = F.expr(f"approx_top_k(`{key}`, {math.ceil(2 / share)}, {math.ceil(100 / share)})")
+    found = df.agg(F.count(F.lit(1)).alias("total"), sketch.alias("top")).select("total", F.inline("top"))
+    return found.where(F.col("item").isNotNull() & (F.col("count") >= F.lit(share) * F.col("total"))).select(
+        F.col("item").alias(key), F.col("count").cast("double").alias("n_estimate"))

@@ -103,10 +103,3 @@ def histogram_median(profile_row: DataFrame, lo: float = 0.0, width: float = 0.2
             .where(F.col("median_bin").isNotNull())
             .select(*keys, "median_bin", lower.alias("lower"), (lower + F.lit(width)).alias("upper"),
                     "median"))
-
-
-def histogram_table(profile_row: DataFrame, n_bins: int = 7) -> DataFrame:
-    """The non-empty bins of a one-row profile as ``bin, n`` rows."""
-    entries = [F.struct(F.lit(i).alias("bin"), F.col(f"bin{i}").alias("n")) for i in range(n_bins)]
-    return (profile_row.select(F.inline(F.array(*entries)))
-            .where(F.col("n") > 0))

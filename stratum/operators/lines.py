@@ -25,10 +25,11 @@ def dedupe_redelivered_lines(lines: DataFrame, file_col: str = "file", line_no_c
 
 def file_line_quality(lines: DataFrame, file_col: str = "file", line_col: str = "line",
                       arrived_col: str = "arrived_at") -> DataFrame:
-    """Per file: lines, lines passing the three-field layout, failing ones, first and last arrival."""
-    line = F.col(line_col)
-    good = line.rlike(G.THREE_FIELDS) & G.to_long(G.extract(line, G.THREE_FIELDS, 1)).isNotNull() \
-        & G.to_long(G.extract(line, G.THREE_FIELDS, 2)).isNotNull()
+    """Per file: lines, lines passing the three-field layout, failing ones, first and last arrival.
+
+    The form alone decides: an integer too long for 64 bits is still an integer.
+    """
+    good = F.col(line_col).rlike(G.THREE_FIELDS)
     return lines.groupBy(file_col).agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(good).alias("n_good"),

@@ -39,9 +39,9 @@ def _write_row(spark: SparkSession, row: dict, out: str, names: dict[str, str],
 
 def _report(spark: SparkSession, result: DataFrame, out: str, names: dict[str, str] | None = None) -> dict:
     """Compute a one-row result once, write it as report lines and return its values."""
-    rows = result.collect()
+    rows = result.take(2)
     if len(rows) != 1:
-        raise ValueError(f"a report needs exactly one row, got {len(rows)}")
+        raise ValueError(f"a report needs exactly one row, got {'none' if not rows else 'more'}")
     names = names or {c: c for c in result.columns}
     return _write_row(spark, rows[0].asDict(), out, names, result.schema)
 
@@ -78,9 +78,18 @@ def summary_stats_report(spark: SparkSession, root: str, out: str) -> dict:
     return _report(spark, lines.summary_stats_report(spark, root), out)
 
 
-def median_report(spark: SparkSession, root: str, out: str) -> dict:
-    """Statistics and histogram median of group 7 from raw lines, as a report."""
-    return _report(spark, lines.median_report(spark, root), out)
+def median_report(spark: SparkSession, root: str, out: str, groups: Sequence[int] | None = (7,)) -> dict:
+    """Statistics and histogram median of the listed groups from raw lines, as a report.
+
+    An empty group list keeps every line.
+    """
+    return _report(spark, lines.median_report(spark, root, groups or None), out)
+
+
+def width_bin_report(spark: SparkSession, root: str, out: str) -> dict:
+    """The ten equal-width bins of the last token and their counts, one line per bin in ascending order."""
+    write_lines(pair_lines(lines.width_bin_report(spark, root), "bin", "n").coalesce(1), out)
+    return {"out": out}
 
 
 def profile_report_lines(spark: SparkSession, root: str, out: str) -> dict:
@@ -166,6 +175,7 @@ JOBS = {
     "full_profile_report": full_profile_report,
     "summary_stats_report": summary_stats_report,
     "median_report": median_report,
+    "width_bin_report": width_bin_report,
     "profile_report_lines": profile_report_lines,
     "duplicate_keys_report": duplicate_keys_report,
     "most_frequent_key_report": most_frequent_key_report,
@@ -186,7 +196,7 @@ def main(argv: Sequence[str]) -> None:
 
     spark = build_session(f"stratum-{argv[0]}")
     name, root, out, *rest = argv
-    if name == "filtered_profile_report":
+    if name in ("filtered_profile_report", "median_report"):
         print(JOBS[name](spark, root, out, [int(g) for g in rest]))
     else:
         print(JOBS[name](spark, root, out))

@@ -6,6 +6,8 @@ malformed lines aside, then profile, summarise or bin the readings.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -108,10 +110,10 @@ SUMMARY_STATS_REPORT_SQL = f"""SELECT count(value)::BIGINT AS n, avg(value) AS m
  WHERE regexp_matches(line, '{Q.THIRD_TAB_FIELD}')) WHERE {Q.VALID}"""
 
 
-def median_report(spark: SparkSession, root: str) -> DataFrame:
-    """Statistics and histogram median of group 7 from raw lines."""
+def median_report(spark: SparkSession, root: str, groups: Sequence[int] | None = REPORT_GROUPS) -> DataFrame:
+    """Statistics and histogram median of the listed groups (group 7 by default) from raw lines."""
     readings = parse_measurements(_lines(spark, root), "last_two_tokens")
-    prof = stats.profile(readings, groups=REPORT_GROUPS)
+    prof = stats.profile(readings, groups=groups)
     b, med = histogram.median_from_bins([F.col(f"bin{i}") for i in range(7)])
     return prof.select(*stats.STAT_COLUMNS, b.alias("median_bin"), med.alias("median"))
 

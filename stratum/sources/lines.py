@@ -24,7 +24,7 @@ def _tokens(line: Column) -> Column:
 
 
 def _integer(token: Column) -> Column:
-    return token.rlike(f"^{G.INTEGER}$")
+    return token.rlike(rf"^{G.INTEGER}\z")
 
 
 def _reason(line: Column, layout: str) -> Column:
@@ -51,8 +51,7 @@ def _reason(line: Column, layout: str) -> Column:
             .when(n == 0, F.lit("empty"))
             .when(n < 2, F.lit("too_few_fields"))
             .when(~G.is_number(last), F.lit("bad_value"))
-            .when(~_integer(F.element_at(toks, -2)), F.lit("bad_group"))
-            .otherwise(F.lit("integer_overflow")))
+            .otherwise(F.lit("bad_group")))
 
 
 def _checked(token: Column, pattern: str) -> Column:
@@ -106,8 +105,11 @@ def _with_parsed(lines: DataFrame, layout: str, line_col: str) -> tuple[DataFram
         raise ValueError(f"unknown layout {layout!r}; expected one of {LAYOUTS}")
     cut = lines.select("*", F.explode(F.array(_cut(F.col(line_col), layout))).alias("_pieces"))
     parsed = _parsed_columns(F.col("_pieces"), layout)
+    # A group too long for 64 bits is still an integer: its line counts, with a null group.
+    pieces = F.col("_pieces")
+    forms = {"grp": _checked(F.get(pieces, F.size(pieces) - 2), G.INTEGER)} if layout == "last_two_tokens" else {}
     ok = None
-    for c in parsed.values():
+    for c in (parsed | forms).values():
         ok = c.isNotNull() if ok is None else ok & c.isNotNull()
     with_fields = cut.withColumns({**{f"_p_{k}": v for k, v in parsed.items()}, "_ok": ok})
     return with_fields.drop("_pieces"), list(parsed)

@@ -87,6 +87,14 @@ def test_sampled_centroids_ignore_partitioning_and_row_order(spark, data_dir):
     assert {r["id"] for r in a} <= valid
 
 
+def test_heavy_keys_of_a_small_table(spark):
+    from stratum.operators.approx import approx_heavy_keys
+
+    keys = ["a"] * 50 + [""] * 30 + [None] * 40 + [f"k{i}" for i in range(880)]
+    got = approx_heavy_keys(spark.createDataFrame([(k,) for k in keys], "key STRING"), share=0.02)
+    assert sorted(tuple(r) for r in got.collect()) == [("", 30.0), ("a", 50.0)]
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_heavy_keys_follow_the_share_rules(spark, data_dir, scale):
     from collections import Counter

@@ -51,6 +51,16 @@ def test_other_reports(spark, root, scratch):
     assert len(read_report(spark, f"{scratch}/p")) == 12
 
 
+def test_reports_of_bins_and_of_chosen_groups(spark, scratch):
+    # Made-up lines of two groups.
+    rows = [(i, f"{i}\t{g}\t{v}") for i, (g, v) in enumerate([(1, 0.05), (1, 0.95), (2, 0.55), (2, 0.58), (2, 0.07)])]
+    spark.createDataFrame(rows, "line_id BIGINT, line STRING").selectExpr(
+        "line_id", "'f' AS file", "1 AS line_no", "line", "TIMESTAMP_NTZ '2024-01-01 00:00:00' AS arrived_at").write.parquet(f"{scratch}/t/measure_lines.parquet")
+    jobs.width_bin_report(spark, f"{scratch}/t", f"{scratch}/w")
+    assert [r["value"] for r in spark.read.text(f"{scratch}/w").collect()] == ["0\t2", "5\t2", "9\t1"]
+    assert [jobs.median_report(spark, f"{scratch}/t", f"{scratch}/mg", groups)["n"] for groups in ([1], [2], [])] == [2, 3, 5]
+
+
 def test_key_reports(spark, root, scratch):
     jobs.most_frequent_key_report(spark, root, f"{scratch}/top")
     [line] = [r["value"] for r in spark.read.text(f"{scratch}/top").collect()]

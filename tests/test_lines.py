@@ -54,6 +54,15 @@ def test_last_token_and_last_two_tokens(spark):
     assert (two[8]["grp"], two[8]["value"]) == (9, 0.1)
 
 
+def test_long_integers_keep_their_form(spark):
+    # Made-up lines: an integer beyond 64 bits, and a value followed by a character that ends no token.
+    rows = [(1, "99999999999999999999\t1\t0.1", "f", 1), (2, "1\t99999999999999999999\t0.2", "f", 2), (3, "1\t2\t0.5\u0085", "f", 3)]
+    df = spark.createDataFrame(rows, "line_id BIGINT, line STRING, file STRING, arrived_at INT")
+    got = {r["line_id"]: (r["grp"], r["value"]) for r in parse.parse_measurements(df, "last_two_tokens", keep=["line_id"]).collect()}
+    assert got == {1: (1, 0.1), 2: (None, 0.2)}
+    assert tuple(line_ops.file_line_quality(df).first()) == ("f", 3, 2, 1, 1, 3)
+
+
 def test_third_tab_field_trims_blanks(spark):
     got = parsed(spark, "third_tab_field")
     assert got[11]["value"] == 0.75
