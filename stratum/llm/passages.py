@@ -20,12 +20,13 @@ from stratum.llm.similar import cells, components, links
 from stratum.llm.storage import stored
 from stratum.llm.words import Shingler, fingerprint, split
 
-SHINGLE_WORDS, PERCENT, LEAST_WORDS = 5, 80, 12
+SHINGLE_WORDS, PERCENT, LEAST_WORDS = 5, 80, 8
 # Repeated paragraphs count from this many words in a row, with at most GAP characters in between.
 PASSAGE_WORDS, GAP = 30, 120
 ROWS = 2
 RECALL = 0.995
-SENTENCE = re.compile(r"[.!?](?=\s)")
+# Up to the first mark that closes eight words or more, or else the rest of the line.
+PARAGRAPH = re.compile(rf"(?:\S++[^\S\n]++){{{LEAST_WORDS - 1},}}?\S*[.!?,](?!\S)|\S[^\n]*")
 
 
 def bands(percent: int, rows: int = ROWS, recall: float = RECALL) -> int:
@@ -36,19 +37,10 @@ def bands(percent: int, rows: int = ROWS, recall: float = RECALL) -> int:
 def paragraphs(text: str) -> Iterator[tuple[int, int]]:
     """Character ranges of the paragraphs of a text.
 
-    A paragraph is a line, cut further at about every second sentence end. The sentence itself
-    decides whether it ends one, so that a passage is cut alike wherever it stands.
+    A paragraph is a line, cut further where a sentence or clause ends. The cuts depend only on the
+    few words before them, so a passage is soon cut alike wherever it stands.
     """
-    low = 0
-    for line in text.split("\n"):
-        high = low + len(line)
-        start = low
-        for end in SENTENCE.finditer(text, low, high):
-            if sum(text[max(low, end.end() - 12):end.end()].encode()) % 2:
-                yield start, end.end()
-                start = end.end()
-        yield start, high
-        low = high + 1
+    return (found.span() for found in PARAGRAPH.finditer(text))
 
 
 def _cut(docs: DataFrame, whole: bool) -> DataFrame:
@@ -100,13 +92,13 @@ def _cut(docs: DataFrame, whole: bool) -> DataFrame:
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """One row per paragraph that occurs more than once, within passages of 30 repeated words or more.
+    """One row per paragraph that several documents share, within passages of 30 such words or more.
 
     Columns: ``doc_id``, ``start`` and ``end`` (characters, end exclusive), ``n_words``, ``passage_id`` (equal for
     copies), ``copies`` and ``removed`` (false for the copy with the smallest ``doc_id`` and start).
     Copies have 80 % of their five-word shingles in common, or are linked by others that do. Null and
-    short texts have no such paragraph. Repeated rows count as copies; of copies that tie, all
-    stay. Paragraphs without a ``doc_id`` are returned, and are kept only where all copies lack one.
+    short texts have no such paragraph. Documents differ in ``doc_id`` or text, so neither a repeated
+    row nor a line that one text repeats is shared by that alone; of copies that tie, all stay. Paragraphs without a ``doc_id`` are returned, and are kept only where all copies lack one.
     """
     cut = stored(_cut(docs, whole=False), "paragraphs")
     postings = cut.select("id", F.explode("keys").alias("key"))
@@ -125,7 +117,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "start")
     labelled = cut.drop("keys").join(joined, "id", "left").withColumn("passage_id", F.coalesce("component", "id"))
-    classes = labelled.groupBy("passage_id").agg(F.count("*").alias("copies"), F.min(place).alias("first")).where("copies > 1")
+    owner = F.struct("doc_id", "text_key")
+    classes = (labelled.groupBy("passage_id")
+               .agg(F.count("*").alias("copies"), F.min(place).alias("first"), (F.min(owner) < F.max(owner)).alias("shared"))
+               .where("shared").drop("shared"))
     found = labelled.join(classes, "passage_id").withColumn("removed", place != F.col("first"))
     # A document's repeated paragraphs that follow each other make one passage.
     order = Window.partitionBy("doc_id", "text_key").orderBy("start")
