@@ -44,7 +44,10 @@ def paragraphs(text: str) -> Iterator[tuple[int, int]]:
 
 
 def _cut(docs: DataFrame, whole: bool) -> DataFrame:
-    """A row per paragraph, with its shingles if ``whole``, or else its band keys, in ``keys``."""
+    """A row per paragraph, with its band keys in ``keys``.
+
+    If ``whole``, only paragraphs at the character ranges in column ``ranges``, with their shingles.
+    """
     count_bands = bands(PERCENT)
     seeds = np.random.default_rng(5).integers(1, 1 << 62, ROWS * count_bands, dtype=np.uint64) | np.uint64(1)
 
@@ -54,10 +57,11 @@ def _cut(docs: DataFrame, whole: bool) -> DataFrame:
             for at in range(0, len(batch), 200):
                 part = batch.slice(at, 200)
                 rows, held = [], []
-                for doc, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist()):
-                    text = text or ""
+                texts = [text or "" for text in part["text"].to_pylist()]
+                places = part["ranges"].to_pylist() if whole else map(paragraphs, texts)
+                for doc, text, ranges in zip(part["doc_id"].to_pylist(), texts, places):
                     key = crc32(text.encode("utf-8", "replace"))
-                    for low, high in paragraphs(text):
+                    for low, high in ranges:
                         found = split(text[low:high])
                         if len(found) >= LEAST_WORDS:
                             rows.append((doc, key, low, high, len(found)))
@@ -88,7 +92,7 @@ def _cut(docs: DataFrame, whole: bool) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns), pa.ListArray.from_arrays(ends, flat)],
                                                  ["doc_id", "text_key", "start", "end", "n_words", "id", "keys"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, text_key long, start long, end long, n_words long, id long, keys array<long>")
+    return docs.mapInArrow(run, "doc_id long, text_key long, start long, end long, n_words long, id long, keys array<long>")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -100,19 +104,23 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     short texts have no such paragraph. Documents differ in ``doc_id`` or text, so neither a repeated
     row nor a line that one text repeats is shared by that alone; of copies that tie, all stay. Paragraphs without a ``doc_id`` are returned, and are kept only where all copies lack one.
     """
+    docs = docs.select("doc_id", "text")
     cut = stored(_cut(docs, whole=False), "paragraphs")
     postings = cut.select("id", F.explode("keys").alias("key"))
     shared = postings.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key")
     postings = stored(postings.join(shared, "key").distinct().select("id", F.lit(0).alias("rank"), "key"), "bands")
     met = stored(cells(postings), "cells")
 
-    wanted = cut.join(met.select("id").distinct(), "id").groupBy("id").agg(F.min("doc_id").alias("doc_id"))
-    wanted = wanted.select("doc_id").where("doc_id is not null").distinct()
+    # One place to read each of these paragraphs from, listed by document.
+    wanted = (cut.where("doc_id is not null").join(met.select("id").distinct(), "id")
+              .groupBy("id").agg(F.min(F.struct("doc_id", "text_key", "start", "end")).alias("at"))
+              .groupBy("at.doc_id", "at.text_key").agg(F.collect_list(F.array("at.start", "at.end")).alias("ranges")))
+    wanted = stored(wanted, "places")
     # The filter keeps most texts out of the shuffle that the join may need.
-    texts = (docs.select("doc_id", "text").where(possible(F.col("doc_id"), bloom_filter(wanted.toDF("entry")).scalar()))
-             .join(wanted, "doc_id", "left_semi"))
-    sets = stored(_cut(texts, whole=True).select("id", "keys").join(met.select("id").distinct(), "id", "left_semi")
-                  .dropDuplicates(["id"]).withColumnRenamed("keys", "tokens"), "paragraph-sets")
+    entries = wanted.select(F.col("doc_id").alias("entry"))
+    texts = (docs.where(possible(F.col("doc_id").cast("long"), bloom_filter(entries).scalar()))
+             .withColumn("text_key", F.crc32(F.col("text").cast("binary"))).join(wanted, ["doc_id", "text_key"]))
+    sets = stored(_cut(texts, whole=True).dropDuplicates(["id"]).select("id", F.col("keys").alias("tokens")), "paragraph-sets")
     joined = components(links(sets, met, PERCENT))
 
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "start")

@@ -42,9 +42,8 @@ class Shingler:
         known = self.known
         if len(known) > CACHED_WORDS:
             known.clear()
-        for word in found:
-            if word not in known:
-                known[word] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
+        for word in set(found).difference(known):
+            known[word] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
         return np.fromiter(map(known.__getitem__, found), np.uint64, len(found))
 
     def of_words(self, words: np.ndarray) -> np.ndarray:
