@@ -129,6 +129,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     classes = (labelled.groupBy("passage_id")
                .agg(F.count("*").alias("copies"), F.min(place).alias("first"), (F.min(owner) < F.max(owner)).alias("shared"))
                .where("shared").drop("shared"))
+    # Read from a table, the classes leave the join free to split a passage with very many copies.
+    classes = stored(classes, "passages")
     found = labelled.join(classes, "passage_id").withColumn("removed", place != F.col("first"))
     # A document's repeated paragraphs that follow each other make one passage.
     order = Window.partitionBy("doc_id", "text_key").orderBy("start")
