@@ -121,7 +121,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     texts = (docs.where(possible(F.col("doc_id").cast("long"), bloom_filter(entries).scalar()))
              .withColumn("text_key", F.crc32(F.col("text").cast("binary"))).join(wanted, ["doc_id", "text_key"]))
     sets = stored(_cut(texts, whole=True).dropDuplicates(["id"]).select("id", F.col("keys").alias("tokens")), "paragraph-sets")
-    joined = components(links(sets, met, PERCENT))
+    # Read from tables, this and the classes below leave their joins free to split a hot paragraph.
+    joined = stored(components(links(sets, met, PERCENT)), "components")
 
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "start")
     labelled = cut.drop("keys").join(joined, "id", "left").withColumn("passage_id", F.coalesce("component", "id"))
@@ -129,7 +130,6 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     classes = (labelled.groupBy("passage_id")
                .agg(F.count("*").alias("copies"), F.min(place).alias("first"), (F.min(owner) < F.max(owner)).alias("shared"))
                .where("shared").drop("shared"))
-    # Read from a table, the classes leave the join free to split a passage with very many copies.
     classes = stored(classes, "passages")
     found = labelled.join(classes, "passage_id").withColumn("removed", place != F.col("first"))
     # A document's repeated paragraphs that follow each other make one passage.
