@@ -64,18 +64,22 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """
     counted = stored(shingle_sets(docs, width, whole=False), "shingle-sample")
     owners = counted.select("doc_id", "text_key", "n", "id")
-    classes = owners.where("id is not null").groupBy("id", "n").agg(F.min("doc_id").alias("first_doc"))
+    classes = (owners.where("id is not null").groupBy("id", "n")
+               .agg(F.min("doc_id").alias("first_doc"), F.min("text_key").alias("text_key")))
 
     alone = (counted.select("id", F.explode("tokens").alias("token")).groupBy("token")
              .agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id = last")
              .groupBy("id").agg(F.count("*").alias("alone")))
     open_sets = stored(classes.join(alone, "id", "left").where(F.coalesce("alone", F.lit(0)) < _prefix("n", percent))
-                       .select(F.col("id").alias("expected"), F.col("first_doc").alias("doc_id")), "open-sets")
-    # The filter keeps most texts out of the shuffle that the join may need.
-    wanted = open_sets.select("doc_id").where("doc_id is not null").distinct()
-    texts = (docs.select("doc_id", "text").where(possible(F.col("doc_id"), bloom_filter(wanted.toDF("entry")).scalar()))
-             .join(wanted, "doc_id", "left_semi"))
-    sets = stored(shingle_sets(texts, width).join(open_sets, "doc_id").where("id = expected")
+                       .select(F.col("id").alias("expected"), F.coalesce("first_doc", "text_key").alias("place")), "open-sets")
+    # A text is fetched by its doc_id, or by its hash where it has none. The filter keeps most texts
+    # out of the shuffle that the join may need.
+    wanted = open_sets.select("place").distinct()
+    place = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    texts = (docs.select("doc_id", "text", place.alias("place")).where(possible(place, bloom_filter(wanted.toDF("entry")).scalar()))
+             .join(wanted, "place", "left_semi"))
+    sets = stored(shingle_sets(texts, width).withColumn("place", F.coalesce("doc_id", "text_key"))
+                  .join(open_sets, "place").where("id = expected")
                   .dropDuplicates(["id"]).select("id", "n", "tokens"), "shingle-sets")
 
     held = sets.select("id", F.explode("tokens").alias("token"))
@@ -92,7 +96,7 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     met = met.join(prefixes.select("id", "group"), "group").select("id", "cell").distinct()
 
     joined = components(links(sets, stored(met, "cells"), percent))
-    named = (classes.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id")))
+    named = (classes.drop("text_key").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id")))
     lowest = named.groupBy("component").agg(F.min("first_doc").alias("component_id"))
     named = named.join(lowest, "component").select("id", "component", "component_id")
     return (owners.join(named, "id", "left")

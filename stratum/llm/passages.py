@@ -25,8 +25,13 @@ SHINGLE_WORDS, PERCENT, LEAST_WORDS = 5, 80, 8
 PASSAGE_WORDS, GAP = 30, 120
 ROWS = 2
 RECALL = 0.995
-# Up to the first mark that closes eight words or more, or else the rest of the line.
-PARAGRAPH = re.compile(rf"(?:\S++[^\S\n]++){{{LEAST_WORDS - 1},}}?\S*[.!?,](?!\S)|\S[^\n]*")
+# A stretch without marks stays whole below LONG_WORDS. In a longer one, one word in CHOSEN ends a piece.
+LONG_WORDS, CHOSEN = 64, 4
+# Up to the first mark that closes eight words or more, or else the rest of the line. Both are named
+# "long" where no mark closes fewer than LONG_WORDS.
+PARAGRAPH = re.compile(rf"(?:\S++[^\S\n]++){{{LEAST_WORDS - 1},{LONG_WORDS - 2}}}?\S*[.!?,](?!\S)"
+                       rf"|(?P<long>(?:\S++[^\S\n]++){{{LONG_WORDS - 1},}}?\S*[.!?,](?!\S)|\S[^\n]*)")
+WORD = re.compile(r"\S+", re.ASCII)
 
 
 def bands(percent: int, rows: int = ROWS, recall: float = RECALL) -> int:
@@ -37,10 +42,29 @@ def bands(percent: int, rows: int = ROWS, recall: float = RECALL) -> int:
 def paragraphs(text: str) -> Iterator[tuple[int, int]]:
     """Character ranges of the paragraphs of a text.
 
-    A paragraph is a line, cut further where a sentence or clause ends. The cuts depend only on the
-    few words before them, so a passage is soon cut alike wherever it stands.
+    A paragraph is a line, cut further where a sentence or clause ends, and after chosen words where
+    none ends for long. The cuts depend only on the few words before them, so a passage is soon cut
+    alike wherever it stands.
     """
-    return (found.span() for found in PARAGRAPH.finditer(text))
+    for found in PARAGRAPH.finditer(text):
+        if found.lastgroup:
+            yield from _pieces(text, *found.span())
+        else:
+            yield found.span()
+
+
+def _pieces(text: str, low: int, high: int) -> Iterator[tuple[int, int]]:
+    """A stretch without marks, cut after words that their own hash chooses if it is long."""
+    found = split(text[low:high])
+    if len(found) >= LONG_WORDS:
+        first, last = 0, len(found) - LEAST_WORDS
+        for at, (word, place) in enumerate(zip(found, WORD.finditer(text, low, high)), 1):
+            if at - 1 == first:
+                low = place.start()
+            if at - first >= LEAST_WORDS and at <= last and crc32(word) % CHOSEN == 0:
+                yield low, place.end()
+                first = at
+    yield low, high
 
 
 def _cut(docs: DataFrame, whole: bool) -> DataFrame:
