@@ -135,15 +135,18 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     postings = stored(postings.join(shared, "key").distinct().select("id", F.lit(0).alias("rank"), "key"), "bands")
     met = stored(cells(postings), "cells")
 
-    # One place to read each of these paragraphs from, listed by document.
-    wanted = (cut.where("doc_id is not null").join(met.select("id").distinct(), "id")
-              .groupBy("id").agg(F.min(F.struct("doc_id", "text_key", "start", "end")).alias("at"))
-              .groupBy("at.doc_id", "at.text_key").agg(F.collect_list(F.array("at.start", "at.end")).alias("ranges")))
+    # One place to read each of these paragraphs from, listed by document: by its doc_id, or by the hash
+    # of its text where it has none.
+    wanted = (cut.withColumn("owner", F.coalesce("doc_id", "text_key")).join(met.select("id").distinct(), "id")
+              .groupBy("id").agg(F.min(F.struct(F.col("doc_id").isNull(), "owner", "text_key", "start", "end")).alias("at"))
+              .groupBy("at.owner", "at.text_key").agg(F.collect_list(F.array("at.start", "at.end")).alias("ranges")))
     wanted = stored(wanted, "places")
     # The filter keeps most texts out of the shuffle that the join may need.
-    entries = wanted.select(F.col("doc_id").alias("entry"))
-    texts = (docs.where(possible(F.col("doc_id").cast("long"), bloom_filter(entries).scalar()))
-             .withColumn("text_key", F.crc32(F.col("text").cast("binary"))).join(wanted, ["doc_id", "text_key"]))
+    entries = wanted.select(F.col("owner").alias("entry"))
+    text_key = F.crc32(F.col("text").cast("binary"))
+    owner = F.coalesce(F.col("doc_id").cast("long"), text_key)
+    texts = (docs.where(possible(owner, bloom_filter(entries).scalar()))
+             .withColumns({"owner": owner, "text_key": text_key}).join(wanted, ["owner", "text_key"]))
     sets = stored(_cut(texts, whole=True).dropDuplicates(["id"]).select("id", F.col("keys").alias("tokens")), "paragraph-sets")
     # Read from tables, this and the classes below leave their joins free to split a hot paragraph.
     joined = stored(components(links(sets, met, PERCENT)), "components")
