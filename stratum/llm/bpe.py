@@ -9,6 +9,7 @@ worked out once for each prefix that words share.
 from __future__ import annotations
 
 import json
+from array import array
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -154,6 +155,21 @@ def encode(docs: DataFrame, spec: str) -> DataFrame:
     return _batched(docs.select("doc_id", "text"), spec, "doc_id long, tokens array<int>", build)
 
 
+def decode(df: DataFrame, spec: str) -> DataFrame:
+    """``doc_id`` and ``text`` for each row of ``df``, from its ``tokens``; null tokens give a null text."""
+    held = df.sparkSession.sparkContext.broadcast(spec)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(held.value)
+        for batch in batches:
+            for low in range(0, len(batch), 200):
+                part = batch.slice(low, 200)
+                texts = [None if ids is None else encoder.decode(array("i", ids).tobytes()) for ids in part["tokens"].to_pylist()]
+                yield pa.RecordBatch.from_arrays([part["doc_id"].cast(pa.int64()), pa.array(texts, pa.string())], ["doc_id", "text"])
+
+    return df.select("doc_id", "tokens").mapInArrow(run, "doc_id long, text string")
+
+
 def digests(docs: DataFrame, spec: str) -> DataFrame:
     """Encode and decode each text: ``doc_id``, ``n_tokens`` and SHA-256 of the ids and the decoded text."""
     from hashlib import sha256
