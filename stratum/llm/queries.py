@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm import bpe, chat, decontaminate, langid, ngram_join, passages, quality, secrets, toxicity, urls
+from stratum.llm import bpe, chat, decontaminate, langid, ngram_join, passages, quality, secrets, token_files, toxicity, urls, vocab
+from stratum.session import checkpoint_root
 
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
 # Sites of advertisers, blocked where no rule decides.
@@ -92,3 +94,14 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents joined by near-equal sets of three-word shingles, with the group each belongs to."""
     return ngram_join.ngram_components(_table(spark, root, "documents"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place, length and checksum, read back from compact files of token ids.
+
+    Each document ends with id 1. The files go to a new folder below the shared checkpoint folder.
+    """
+    spec = bpe.vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    path = f"{checkpoint_root(spark)}/token-files-{uuid.uuid4().hex}"
+    token_files.write_tokens(vocab.encode_words(token_files.in_order(_table(spark, root, "documents")), spec, end=1), path)
+    return token_files.checksums(token_files.read_tokens(spark, path))
