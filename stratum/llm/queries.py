@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm import bpe, chat, decontaminate, langid, ngram_join, passages, quality, secrets, token_files, toxicity, urls, vocab
+from stratum.llm import alignment, bpe, chat, decontaminate, langid, ngram_join, passages, quality, secrets, token_files, toxicity, urls, vocab
+from stratum.llm.storage import stored
 from stratum.session import checkpoint_root
 
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
@@ -105,3 +106,16 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     path = f"{checkpoint_root(spark)}/token-files-{uuid.uuid4().hex}"
     token_files.write_tokens(vocab.encode_words(token_files.in_order(_table(spark, root, "documents")), spec, end=1), path)
     return token_files.checksums(token_files.read_tokens(spark, path))
+
+
+def aligned_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary match in every document, and how usual their links are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    found = alignment.align(_table(spark, root, "documents"), bpe.vocabulary(os.path.join(folder, "byte_bpe_50k.json")), model)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    found = stored(found.select("doc_id", "place", "n_a", "n_b", "n_groups", "links", digest), "aligned")
+    rated = alignment.rate(found, stored(alignment.link_counts(found), "link-counts"))
+    return found.drop("links").join(rated, "place", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", *[F.coalesce(name, F.lit(0).cast("long")).alias(name) for name in ("n_links", "n_best", "count_sum")], "groups_sha256")

@@ -11,17 +11,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-# Words whose results are kept, counted in characters and 60 more for each word.
-HELD = 60_000_000
+# Bytes that remembered words and their results may take, about.
+HELD = 150_000_000
 # A mark right after a letter or digit begins a new token, also without white space before it.
 MARKS = re.compile(r"(?<=[^\W_])(?=[.,;:!?*$%&#])")
 
 
 class Remembered:
-    """Results of ``compute`` for words seen before; it gets each list of new words once."""
+    """Results of ``compute`` for words seen before, at ``cost`` bytes a word; it gets each list of new words once."""
 
-    def __init__(self, compute: Callable[[list[str]], Iterable]):
+    def __init__(self, compute: Callable[[list[str]], Iterable], cost: int = 200):
         self.compute = compute
+        self.cost = cost
         self.known: dict = {}
         self.held = 0
 
@@ -32,7 +33,7 @@ class Remembered:
             self.known, self.held = {}, 0
         new = [word for word in words if word not in self.known]
         self.known.update(zip(new, self.compute(new)))
-        self.held += sum(map(len, new)) + 60 * len(new)
+        self.held += sum(map(len, new)) + self.cost * len(new)
         return self.known
 
 
