@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratum.llm.bpe import byte_letters
-from stratum.llm.vocab import Remembered
+from stratum.llm.vocab import Remembered, pieces
 
 # Neither tokenizer reads across these places: a single space after a character that is none, before one that is no white space.
 CUT = re.compile(r"(?<=[^ ▁])(?= [\S\x1c-\x1f])")
@@ -105,7 +105,7 @@ class Aligner:
 
     def _aligned(self, words: list[str]) -> Iterable[Word | None]:
         """The alignment of each word with a space before it; None where the tokens don't spell it."""
-        all_a = [found.ids for found in self.a.encode_batch([f" {word}" for word in words], add_special_tokens=False)]
+        all_a = self._encoded_a(words)
         all_b = self.b.encode(words, num_threads=1)
         good = list(range(len(words)))
         if not self._spelled("".join([f" {word}" for word in words]), chain.from_iterable(all_a), chain.from_iterable(all_b)):
@@ -116,6 +116,12 @@ class Aligner:
                 aligned[i] = word
         return aligned
 
+    def _encoded_a(self, words: list[str]) -> list[list[int]]:
+        plain = [word.isalpha() for word in words]
+        letters = iter(pieces(self.a, [f" {word}" for word, simple in zip(words, plain) if simple]))
+        others = iter(self.a.encode_batch([f" {word}" for word, simple in zip(words, plain) if not simple], add_special_tokens=False))
+        return [next(letters) if simple else next(others).ids for simple in plain]
+
     def _spelled(self, text: str, a: Iterable[int], b: Iterable[int]) -> bool:
         return b"".join(map(self.bytes_a.__getitem__, a)) == b"".join(map(self.bytes_b.__getitem__, b)) == text.encode()
 

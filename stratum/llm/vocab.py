@@ -11,10 +11,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from stratum.llm.bpe import byte_letters
+
 # Bytes that remembered words and their results may take, about.
 HELD = 150_000_000
 # A mark right after a letter or digit begins a new token, also without white space before it.
 MARKS = re.compile(r"(?<=[^\W_])(?=[.,;:!?*$%&#])")
+# The letter that stands for each byte in a byte-level vocabulary.
+BYTE_LETTERS = {byte: letter for letter, byte in byte_letters().items()}
 
 
 class Remembered:
@@ -37,8 +41,18 @@ class Remembered:
         return self.known
 
 
+def pieces(tokenizer, words: list[str]) -> list[list[int]]:
+    """The ids of each word, given without white space and as the tokenizer's normalizer leaves it.
+
+    Each word is one token before merging. The tokenizer's model then does the whole work, which takes a
+    third of the time of its full encoding.
+    """
+    tokenize = tokenizer.model.tokenize
+    return [[token.id for token in tokenize(word.encode().decode("latin-1").translate(BYTE_LETTERS))] for word in words]
+
+
 class WordTokenizer:
-    """Encodes with a tokenizer file whose tokenizer drops white space, and never joins words or words and marks."""
+    """Encodes with a lower-casing byte-level tokenizer that drops white space, and never joins words or words and marks."""
 
     def __init__(self, spec: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one worker per core
@@ -49,15 +63,19 @@ class WordTokenizer:
         self.tokenizer.no_padding()
         self.parts = Remembered(self._encoded)
         self.words = Remembered(self._joined)
-        *parts, whole = self._encoded(["a", "b", ".", "a \n b."])
-        if b"".join(parts) != whole:
-            raise ValueError("this tokenizer joins words, white space or marks")
+        whole = self.tokenizer.encode("Éa \n b.", add_special_tokens=False).ids
+        if b"".join(self._encoded(["Éa", "b", "."])) != array("i", whole).tobytes():
+            raise ValueError("this tokenizer joins words, white space or marks, or keeps capitals")
 
     def _encoded(self, words: list[str]) -> list[bytes]:
-        return [array("i", found.ids).tobytes() for found in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+        # Latin letters, but for one that lower-casing splits, stay one word and need no other normalizing.
+        plain = [word.isalpha() and max(word) < "\u0250" and "İ" not in word for word in words]
+        latin = iter(pieces(self.tokenizer, [word.lower() for word, simple in zip(words, plain) if simple]))
+        others = iter(self.tokenizer.encode_batch([word for word, simple in zip(words, plain) if not simple], add_special_tokens=False))
+        return [array("i", next(latin) if simple else next(others).ids).tobytes() for simple in plain]
 
     def _joined(self, words: list[str]) -> list[bytes]:
-        cut = [MARKS.sub(" ", word).split(" ") for word in words]
+        cut = [[word] if word.isalpha() else MARKS.sub(" ", word).split(" ") for word in words]
         known = self.parts.of(cut)
         return [b"".join(map(known.__getitem__, parts)) for parts in cut]
 
