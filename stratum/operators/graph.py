@@ -74,18 +74,24 @@ def triple_pattern(graph: DataFrame, pattern: Pattern) -> DataFrame:
 def match_patterns(graph: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
     """Inner equi-join of the patterns on shared variables, in the order given.
 
+    Repeated statements count once. Patterns joined on the same variables as the first two are shuffled by
+    them once, which serves both for removing repeats and for the join. A later join on other variables
+    leaves its shuffle to Spark, which can then split a hot value.
+
     A pattern sharing no variable with the ones before it would make a
     Cartesian product, so it is rejected.
     """
     if not patterns:
         raise ValueError("at least one pattern is needed")
-    result = triple_pattern(graph, patterns[0])
-    for pattern in patterns[1:]:
-        right = triple_pattern(graph, pattern)
+    result, *others = [triple_pattern(graph, pattern) for pattern in patterns]
+    first = [c for c in result.columns if others and c in others[0].columns]
+    result = (result.repartition(*first) if first else result).distinct()
+    for pattern, right in zip(patterns[1:], others):
         shared = [c for c in right.columns if c in result.columns]
         if not shared:
             raise ValueError(f"pattern {pattern} shares no variable with the patterns before it")
-        result = result.join(right, on=shared, how="inner")
+        right = right.repartition(*shared) if shared == first else right
+        result = result.join(right.distinct(), on=shared, how="inner")
     return result
 
 
@@ -208,3 +214,26 @@ def events_per_day(graph: DataFrame) -> DataFrame:
         .where(F.col("day").isNotNull())
     kept = days.join(named_events, "event", "left_semi")
     return kept.groupBy("day").agg(F.count_distinct("event").alias("n_events"))
+
+
+# The facts of an event and the list of the event table that each goes to.
+EVENT_LISTS = {"hosts": "hosts", "name": "host_names", "topic": "topics", "starts": "starts", "ends": "ends",
+               "room": "rooms", "capacity": "capacities"}
+
+
+def event_table(triples: DataFrame) -> DataFrame:
+    """One row per event with the sorted distinct values of all its statements.
+
+    Columns are ``event`` and a list each of ``hosts, host_names, topics, starts, ends, rooms`` and
+    ``capacities``; a list with nothing in it is empty. An event is whatever is hosted or has a topic,
+    start, end, room or capacity. All facts are gathered in one aggregate, so they are shuffled once.
+    """
+    facts = triples.where(F.col("predicate").isin("topic", "starts", "ends", "room", "capacity")).select(
+        F.col("subject").alias("event"), "predicate", F.col("object").alias("value"))
+    hosts = triple_pattern(triples, ("?person", "hosts", "?event"))
+    names = triple_pattern(triples, ("?person", "name", "?value"))
+    facts = (facts.union(hosts.select("event", F.lit("hosts"), "person"))
+             .union(hosts.join(names, "person").select("event", F.lit("name"), "value")))
+    return facts.groupBy("event").agg(*[
+        F.array_sort(F.collect_set(F.when(F.col("predicate") == predicate, F.col("value")))).alias(name)
+        for predicate, name in EVENT_LISTS.items()])

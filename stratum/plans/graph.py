@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratum.operators import graph
+from stratum.operators import graph, workload
 from stratum.plans import sqlparts as Q
 from stratum.sources.tables import read_table
 
@@ -13,12 +13,12 @@ TOPIC_PATTERN = "auto"
 
 
 def _graph(spark: SparkSession, root: str) -> DataFrame:
-    return graph.load_triples(read_table(spark, root, "triples"))
+    return read_table(spark, root, "triples")
 
 
 def load_triples(spark: SparkSession, root: str) -> DataFrame:
     """The statement set with repeats removed."""
-    return _graph(spark, root)
+    return graph.load_triples(_graph(spark, root))
 
 
 LOAD_TRIPLES_SQL = f"SELECT * FROM {Q.GRAPH}"
@@ -142,3 +142,40 @@ EVENTS_PER_DAY_SQL = f"""WITH named_events AS (SELECT DISTINCT h.object AS event
  starts AS (SELECT subject AS event, CAST({Q.parse_time("object")} AS DATE) AS day FROM triples WHERE predicate = 'starts')
 SELECT day, count(DISTINCT event)::BIGINT AS n_events FROM starts
  WHERE day IS NOT NULL AND event IN (SELECT event FROM named_events) GROUP BY day"""
+
+
+def event_table(spark: SparkSession, root: str) -> DataFrame:
+    """One row per event with lists of all that is known about it."""
+    return graph.event_table(_graph(spark, root))
+
+
+def _values(predicate: str) -> str:
+    return f"coalesce(list_sort(list(DISTINCT value) FILTER (WHERE predicate = '{predicate}')), [])"
+
+
+EVENT_TABLE_SQL = f"""WITH facts AS (SELECT subject AS event, predicate, object AS value FROM triples
+  WHERE predicate IN ('topic', 'starts', 'ends', 'room', 'capacity')
+ UNION ALL SELECT object, 'hosts', subject FROM triples WHERE predicate = 'hosts'
+ UNION ALL SELECT h.object, 'name', n.object FROM triples h JOIN triples n ON n.subject = h.subject
+  WHERE h.predicate = 'hosts' AND n.predicate = 'name')
+SELECT event, {_values("hosts")} AS hosts, {_values("name")} AS host_names, {_values("topic")} AS topics, {_values("starts")} AS starts,
+ {_values("ends")} AS ends, {_values("room")} AS rooms, {_values("capacity")} AS capacities FROM facts GROUP BY event"""
+
+
+def host_workload(spark: SparkSession, root: str) -> DataFrame:
+    """Events, hours booked and most events at once for each host."""
+    return workload.host_workload(_graph(spark, root))
+
+
+HOST_WORKLOAD_SQL = f"""WITH times AS (SELECT subject AS event, predicate, {Q.parse_time("object")} AS t FROM triples
+  WHERE predicate IN ('starts', 'ends')),
+spans AS (SELECT event, min(t) FILTER (WHERE predicate = 'starts') AS s, max(t) FILTER (WHERE predicate = 'ends') AS e
+  FROM times GROUP BY event HAVING e > s),
+booked AS (SELECT DISTINCT h.subject AS person, event, s, e FROM triples h JOIN spans ON h.object = event WHERE h.predicate = 'hosts'),
+levels AS (SELECT a.person, a.s, count(*) AS level FROM (SELECT DISTINCT person, s FROM booked) a
+  JOIN booked b ON b.person = a.person AND b.s <= a.s AND a.s < b.e GROUP BY a.person, a.s),
+most AS (SELECT person, level, s FROM levels QUALIFY row_number() OVER (PARTITION BY person ORDER BY level DESC, s) = 1),
+fresh AS (SELECT person, greatest(0, epoch_us(e) - greatest(epoch_us(s), coalesce(max(epoch_us(e)) OVER
+  (PARTITION BY person ORDER BY s, e, event ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), epoch_us(s)))) AS us FROM booked)
+SELECT person, n_events, busy_hours, level AS most_at_once, s AS busiest_from FROM most
+ JOIN (SELECT person, count(*)::BIGINT AS n_events, (sum(us) / 3600000000.0)::DOUBLE AS busy_hours FROM fresh GROUP BY person) USING (person)"""

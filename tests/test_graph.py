@@ -112,3 +112,16 @@ def test_hot_host_join_is_split_by_adaptive_execution(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_hosted_events_shuffle_each_event_pattern_once(spark):
+    """Without broadcasts, three event patterns take one exchange each, and the join on the person three more."""
+    rows = [("p", "hosts", "e"), ("p", "name", "Ann"), ("e", "topic", "t"), ("e", "starts", "s")] * 2
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = graph.hosted_events(spark.createDataFrame(rows, "subject STRING, predicate STRING, object STRING"))
+        assert df._jdf.queryExecution().executedPlan().toString().count("Exchange ") <= 6
+        assert [tuple(r) for r in df.collect()] == [("Ann", "t", "s")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
