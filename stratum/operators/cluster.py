@@ -9,7 +9,7 @@ numbers cross to the driver, and labels stay on the executors.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -89,25 +89,28 @@ def batch_nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.nd
     return label, best
 
 
-def _broadcast(expanded: DataFrame, centroids: Sequence[Sequence[float]]):
-    size = len(centroids) * len(centroids[0])
+Centroids = Sequence[Sequence[float]]
+
+
+def _broadcast(expanded: DataFrame, sets: Sequence[Centroids]):
+    size = sum(len(centroids) * len(centroids[0]) for centroids in sets)
     if size > BROADCAST_LIMIT:
         raise ValueError(f"{size} centroid numbers exceed the broadcast limit of {BROADCAST_LIMIT}")
-    return expanded.sparkSession.sparkContext.broadcast(np.asarray(centroids, dtype=float))
+    return expanded.sparkSession.sparkContext.broadcast([np.asarray(centroids, dtype=float) for centroids in sets])
 
 
 def assign_expanded(expanded: DataFrame, centroids: Sequence[Sequence[float]]) -> DataFrame:
     """``id, cluster, dist_sq`` of each expanded point against the centroids."""
     names = [c for c in expanded.columns if c != "id"]
-    shared = _broadcast(expanded, centroids)
+    shared = _broadcast(expanded, [centroids])
 
     def assign(batches):
-        centres = shared.value
+        [centres] = shared.value
         for pdf in batches:
             label, best = batch_nearest(pdf[names].to_numpy(dtype=float), centres)
             yield pd.DataFrame({"id": pdf["id"], "cluster": label, "dist_sq": best})
 
-    return expanded.mapInPandas(assign, "id BIGINT, cluster INT, dist_sq DOUBLE")
+    return expanded.mapInPandas(assign, f"id {expanded.schema['id'].dataType.simpleString()}, cluster INT, dist_sq DOUBLE")
 
 
 def assign_clusters(points: DataFrame, centroids: Sequence[Sequence[float]],
@@ -123,34 +126,40 @@ def cluster_stats(assigned: DataFrame) -> DataFrame:
                                            F.sum("dist_sq").alias("variation"))
 
 
-def _round_table(expanded: DataFrame, centroids: Sequence[Sequence[float]]) -> DataFrame:
-    """``cluster, n, variation, x0..`` (the mean of each dimension) per non-empty cluster."""
+def _round_table(expanded: DataFrame, shared) -> DataFrame:
+    """``run, cluster, n, variation, x0..`` (the mean of each dimension) per non-empty cluster of each broadcast set."""
     dims = [c for c in expanded.columns if c != "id"]
-    shared = _broadcast(expanded, centroids)
-    k = len(centroids)
 
     def partial_sums(batches):
-        centres = shared.value
         for pdf in batches:
             x = pdf[dims].to_numpy(dtype=float)
-            label, best = batch_nearest(x, centres)
-            n = np.bincount(label, minlength=k)
-            variation = np.bincount(label, weights=best, minlength=k)
-            sums = np.stack([np.bincount(label, weights=column, minlength=k) for column in x.T], axis=1)
-            found = n > 0
-            out = {"cluster": np.arange(k, dtype=np.int32)[found], "n": n[found], "variation": variation[found]}
-            out.update({c: sums[found, i] for i, c in enumerate(dims)})
-            yield pd.DataFrame(out)
-
-    schema = "cluster INT, n BIGINT, variation DOUBLE, " + ", ".join(f"{c} DOUBLE" for c in dims)
+            for run, centres in enumerate(shared.value):
+                k = len(centres)
+                label, best = batch_nearest(x, centres)
+                n = np.bincount(label, minlength=k)
+                variation = np.bincount(label, weights=best, minlength=k)
+                sums = np.stack([np.bincount(label, weights=column, minlength=k) for column in x.T], axis=1)
+                found = n > 0
+                out = {"run": np.full(found.sum(), run, np.int32), "cluster": np.arange(k, dtype=np.int32)[found],
+                       "n": n[found], "variation": variation[found]}
+                out.update({c: sums[found, i] for i, c in enumerate(dims)})
+                yield pd.DataFrame(out)
+
+    schema = "run INT, cluster INT, n BIGINT, variation DOUBLE, " + ", ".join(f"{c} DOUBLE" for c in dims)
     partials = expanded.mapInPandas(partial_sums, schema)
-    return partials.groupBy("cluster").agg(
+    return partials.groupBy("run", "cluster").agg(
         F.sum("n").alias("n"), F.sum("variation").alias("variation"),
         *[(F.sum(c) / F.sum("n")).alias(c) for c in dims])
 
 
-def _round_aggregate(expanded: DataFrame, centroids: Sequence[Sequence[float]]) -> list:
-    return _round_table(expanded, centroids).collect()
+def _round_aggregate(expanded: DataFrame, sets: Sequence[Centroids]) -> list[list]:
+    """The rows of one round for each centroid set, from one pass over the points."""
+    shared = _broadcast(expanded, sets)
+    try:
+        rows = _round_table(expanded, shared).collect()
+    finally:
+        shared.destroy()
+    return [[r for r in rows if r["run"] == run] for run in range(len(sets))]
 
 
 def _updated(centroids: Sequence[Sequence[float]], rows: list, dims: list[str]) -> list[list[float]]:
@@ -165,7 +174,8 @@ def update_centroids(points: DataFrame, centroids: Sequence[Sequence[float]],
                      dims: int = DIMENSIONS) -> DataFrame:
     """One update: ``cluster, centroid, n``; an empty cluster keeps its centroid."""
     names = dimension_columns(dims)
-    means = _round_table(expand_points(points, dims), centroids).select(
+    expanded = expand_points(points, dims)
+    means = _round_table(expanded, _broadcast(expanded, [centroids])).select(
         "cluster", "n", F.array(*[F.col(c) for c in names]).alias("centroid"))
     spark = points.sparkSession
     start = spark.createDataFrame([(j, [float(x) for x in c]) for j, c in enumerate(centroids)],
@@ -208,64 +218,98 @@ def convergence_trace(history: DataFrame) -> DataFrame:
                           (F.col("variation") - F.lag("variation", 1, 0.0).over(w)).alias("change"))
 
 
-def _spread(expanded: DataFrame) -> DataFrame:
-    """The points spread over every core when they arrive in fewer partitions.
+def _lloyd(expanded: DataFrame, starts: Sequence[Centroids], iterations: int, tolerance: float | None = None):
+    """Rounds of Lloyd's method for several centroid sets at once.
 
-    Every round reads the persisted points again, so one exchange before
-    persisting pays for itself when the input would leave cores idle. Input
-    that already has a partition per core is left where it is.
+    Returns the centroids, those before the last update, and the history of each set.
     """
-    cores = expanded.sparkSession.sparkContext.defaultParallelism
-    if expanded.rdd.getNumPartitions() >= cores:
-        return expanded
-    return expanded.repartition(cores)
+    names = [c for c in expanded.columns if c != "id"]
+    current = previous = [[list(c) for c in start] for start in starts]
+    histories: list[list[tuple[int, float, list[int]]]] = [[] for _ in starts]
+    for it in range(iterations):
+        found = _round_aggregate(expanded, current)
+        for centroids, rows, history in zip(current, found, histories):
+            sizes = [0] * len(centroids)
+            for r in rows:
+                sizes[r["cluster"]] = int(r["n"])
+            history.append((it, sum(float(r["variation"] or 0.0) for r in rows), sizes))
+        previous, current = current, [_updated(centroids, rows, names) for centroids, rows in zip(current, found)]
+        if tolerance is not None:
+            if max(abs(a - b) for p, c in zip(previous, current) for q, d in zip(p, c) for a, b in zip(q, d)) <= tolerance:
+                break
+    return current, previous, histories
+
+
+def _checked_start(centroids: Centroids, dims: int | None) -> list[list[float]]:
+    start = [[float(x) for x in c] for c in centroids]
+    if not start:
+        raise ValueError("at least one centroid is needed")
+    if any(len(c) != (dims or len(start[0])) for c in start):
+        raise ValueError("every centroid needs the same number of dimensions")
+    return start
+
+
+def _prepared(points: DataFrame, dims: int, partitions: int | None) -> DataFrame:
+    expanded = expand_points(points, dims)
+    return (expanded.repartition(partitions) if partitions else expanded).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def kmeans(points: DataFrame, centroids: Sequence[Sequence[float]], iterations: int = 100,
            dims: int | None = None, tolerance: float | None = None,
-           count_invalid: bool = True) -> KMeansResult:
+           count_invalid: bool = True, partitions: int | None = None) -> KMeansResult:
     """Lloyd's k-means from the given starting centroids.
 
     Runs exactly ``iterations`` rounds of assignment then update, unless
     ``tolerance`` is set, in which case it stops after the first round whose
     update moves no centroid by more than ``tolerance`` in any coordinate.
     Points that are null, ragged or hold null or NaN elements are left out and
-    counted. A cluster that receives no point keeps its centroid.
+    counted. A cluster that receives no point keeps its centroid. ``partitions``
+    spreads the points once before the rounds, for input that comes in fewer
+    pieces than there are cores.
     """
-    start = [[float(x) for x in c] for c in centroids]
-    if not start:
-        raise ValueError("at least one centroid is needed")
-    dims = dims or len(start[0])
-    if any(len(c) != dims for c in start):
-        raise ValueError("every centroid needs the same number of dimensions")
-    expanded = _spread(expand_points(points, dims)).persist(StorageLevel.MEMORY_AND_DISK)
-    n_invalid = invalid_points(points, dims).count() if count_invalid else 0
-    names = dimension_columns(dims)
-    current = start
-    history: list[tuple[int, float, list[int]]] = []
-    previous = current
+    if iterations < 1:
+        raise ValueError("iterations must be at least 1")
+    start = _checked_start(centroids, dims)
+    dims = len(start[0])
+    expanded = _prepared(points, dims, partitions)
     try:
-        for it in range(iterations):
-            rows = _round_aggregate(expanded, current)
-            sizes = [0] * len(current)
-            variation = 0.0
-            for r in rows:
-                sizes[r["cluster"]] = int(r["n"])
-                variation += float(r["variation"] or 0.0)
-            history.append((it, variation, sizes))
-            previous, current = current, _updated(current, rows, names)
-            if tolerance is not None:
-                shift = max(abs(a - b) for p, c in zip(previous, current) for a, b in zip(p, c))
-                if shift <= tolerance:
-                    break
+        n_invalid = invalid_points(points, dims).count() if count_invalid else 0
+        [current], [previous], [history] = _lloyd(expanded, [start], iterations, tolerance)
     finally:
         expanded.unpersist()
-    if not history:
-        raise ValueError("iterations must be at least 1")
     assignments = assign_expanded(expand_points(points, dims), previous)
     return KMeansResult(assignments, current, previous, history, n_invalid)
 
 
+def kmeans_variations(points: DataFrame, starts: Mapping[str, Centroids], iterations: int,
+                      partitions: int | None = None) -> dict[str, tuple[float, list[int]]]:
+    """The total variation and cluster sizes of the last round from each of several starting sets.
+
+    The points are prepared once, and each round reads them once for all sets.
+    """
+    sets = {run: _checked_start(centroids, None) for run, centroids in starts.items()}
+    expanded = _prepared(points, len(next(iter(sets.values()))[0]), partitions)
+    try:
+        _, _, histories = _lloyd(expanded, list(sets.values()), iterations)
+    finally:
+        expanded.unpersist()
+    return {run: history[-1][1:] for run, history in zip(sets, histories)}
+
+
+def label_agreement(points: DataFrame, centroids: Centroids, label: str = "label") -> DataFrame:
+    """``n, n_matching, accuracy`` of the clusters of given centroids against known labels.
+
+    A valid point matches when its label is the most frequent one of its cluster. Points without a label
+    don't count, and which of several equally frequent labels is taken makes no difference. ``accuracy`` is
+    null where no point has a label.
+    """
+    expanded = expand_points(points, len(centroids[0]), id_col=label)
+    counts = assign_expanded(expanded, centroids).where("id IS NOT NULL").groupBy("cluster", "id").agg(F.count(F.lit(1)).alias("n"))
+    per_cluster = counts.groupBy("cluster").agg(F.sum("n").alias("n"), F.max("n").alias("most"))
+    n, matching = (F.coalesce(F.sum(c), F.lit(0).cast("bigint")) for c in ("n", "most"))
+    return per_cluster.agg(n.alias("n"), matching.alias("n_matching"), F.try_divide(F.sum("most"), F.sum("n")).alias("accuracy"))
+
+
 def sample_centroids(points: DataFrame, k: int, seed: int = 777, dims: int = DIMENSIONS) -> DataFrame:
     """``cluster, id, features`` of exactly ``k`` distinct valid points drawn with a seed.
 

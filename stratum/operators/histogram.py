@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratum.functions.bins import EDGES, edge_bin, width_bin
-from stratum.operators.stats import valid_values
+from stratum.operators.stats import STAT_COLUMNS, profile, valid_values
 
 
 def edge_histogram(df: DataFrame, value: str = "value", edges: Sequence[float] = EDGES) -> DataFrame:
@@ -35,6 +35,28 @@ def width_histogram(df: DataFrame, value: str = "value", lo: float = 0.0, hi: fl
     return rows.groupBy("bin").agg(F.count(F.lit(1)).alias("n")).orderBy("bin")
 
 
+def width_bin_moments(df: DataFrame, value: str = "value", by: Sequence[str] = ()) -> DataFrame:
+    """Summaries of each non-empty equal-width bin on [0, 1], beside those of all its group's values.
+
+    Returns the ``by`` columns, ``bin, n, total, total_sq, min_value, max_value`` and ``n_all, mean_all,
+    std_all, min_all, max_all``. Values are read once: the group's moments are merged from its few bins by
+    their means and squared deviations, which stays right where values are nearly equal.
+    """
+    v = F.col(value)
+    per_bin = with_width_bins(df, value).groupBy(*by, "bin").agg(
+        F.count(v).alias("n"), F.sum(v).alias("total"), F.sum(v * v).alias("total_sq"), F.min(v).alias("min_value"), F.max(v).alias("max_value"),
+        F.avg(v).alias("_mean"), (F.var_pop(v) * F.count(v)).alias("_m2"))
+    group = Window.partitionBy(*by)
+    n_all = F.sum("n").over(group)
+    staged = per_bin.select("*", n_all.alias("n_all"), (F.sum(F.col("n") * F.col("_mean")).over(group) / n_all).alias("mean_all"))
+    off = F.col("_mean") - F.col("mean_all")
+    m2_all = F.sum(F.col("_m2") + F.col("n") * off * off).over(group)
+    return staged.select(
+        *by, "bin", "n", "total", "total_sq", "min_value", "max_value", "n_all", "mean_all",
+        F.when(F.col("n_all") >= 2, F.sqrt(m2_all / (F.col("n_all") - 1))).alias("std_all"),
+        F.min("min_value").over(group).alias("min_all"), F.max("max_value").over(group).alias("max_all"))
+
+
 def cumulative_histogram(histogram: DataFrame) -> DataFrame:
     """Running count in bin order beside the grand total, from a ``bin, n`` table.
 
@@ -103,3 +125,19 @@ def histogram_median(profile_row: DataFrame, lo: float = 0.0, width: float = 0.2
             .where(F.col("median_bin").isNotNull())
             .select(*keys, "median_bin", lower.alias("lower"), (lower + F.lit(width)).alias("upper"),
                     "median"))
+
+
+def median_of_groups(readings: DataFrame, group_lists: Sequence[str], group: str = "grp") -> DataFrame:
+    """Statistics and histogram median for each of several lists of groups, from one pass over the readings.
+
+    A list is a text such as ``'3,7,11'``; its groups are pooled, and the empty text keeps every reading.
+    Lists may overlap. Returns ``groups, n, mean, std, min_value, max_value, median_bin, median``, one row
+    per list, also where no reading belongs to it.
+    """
+    lists = {text: [int(number) for number in text.split(",") if number.strip()] for text in group_lists}
+    belongs = [F.when(F.col(group).isin(numbers) if numbers else F.lit(True), F.lit(text)) for text, numbers in lists.items()]
+    pooled = readings.select("value", F.explode(F.array_compact(F.array(*belongs))).alias("groups"))
+    names = readings.sparkSession.createDataFrame([(text,) for text in lists], "groups STRING")
+    found = names.join(profile(pooled, by=["groups"]), "groups", "left").fillna(0, ["n", *[f"bin{i}" for i in range(7)]])
+    median_bin, median = median_from_bins([F.col(f"bin{i}") for i in range(7)])
+    return found.select("groups", *STAT_COLUMNS, median_bin.alias("median_bin"), median.alias("median"))

@@ -64,3 +64,18 @@ def conflicting_key_values(df: DataFrame, key: str = "key", value: str = "value"
 def distinct_records(df: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
     """One row per distinct ``(key, value)`` pair; nulls compare equal."""
     return df.select(key, value).distinct()
+
+
+def latest_values(records: DataFrame) -> DataFrame:
+    """``key, value, line_id, n``: the value of each key's greatest ``line_id``, and its number of lines.
+
+    A line that comes more than once counts once.
+    """
+    lines = records.select("key", "value", "line_id").dropDuplicates(["key", "line_id"])
+    return merge_latest(lines.withColumn("n", F.lit(1).cast("bigint")))
+
+
+def merge_latest(parts: DataFrame) -> DataFrame:
+    """One row per key from several tables of :func:`latest_values` over different lines."""
+    newest = F.max_by(F.struct("value", "line_id"), "line_id")
+    return parts.groupBy("key").agg(newest.alias("newest"), F.sum("n").alias("n")).select("key", "newest.value", "newest.line_id", "n")

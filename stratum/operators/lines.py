@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratum.functions import grammar as G
+from stratum.operators.stats import stat_aggregates
+from stratum.sources.lines import flag_measurements
 
 
 def dedupe_redelivered_lines(lines: DataFrame, file_col: str = "file", line_no_col: str = "line_no",
@@ -37,3 +39,16 @@ def file_line_quality(lines: DataFrame, file_col: str = "file", line_col: str =
         F.max(arrived_col).alias("last_arrival"),
     ).select(file_col, "n_lines", "n_good", (F.col("n_lines") - F.col("n_good")).alias("n_bad"),
              "first_arrival", "last_arrival")
+
+
+def daily_readings(lines: DataFrame) -> DataFrame:
+    """``day, n_lines, n_rejected`` and the statistics of the values, per day of arrival.
+
+    Of a line delivered more than once only the first delivery counts. Lines that are not three
+    well-formed fields are rejected; NaN values are counted as lines but enter no statistic. Lines are
+    parsed first, so that only their numbers are shuffled.
+    """
+    parsed = flag_measurements(lines, "three_fields", keep=["file", "line_no", "arrived_at", "line_id"]).drop("id", "grp")
+    once = dedupe_redelivered_lines(parsed.withColumn("value", F.when(F.col("well_formed") & ~F.isnan("value"), F.col("value"))))
+    return once.groupBy(F.to_date("arrived_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_if(~F.col("well_formed")).alias("n_rejected"), *stat_aggregates())

@@ -53,12 +53,8 @@ def kmeans_elbow(spark: SparkSession, root: str) -> DataFrame:
     """Final variation and empty clusters of a ten-round run from each centroid set."""
     starts = read_table(spark, root, "init_centroids")
     runs = [r["run"] for r in starts.select("run").distinct().orderBy("run").collect()]
-    points = _points(spark, root)
-    rows = []
-    for run in runs:
-        res = K.kmeans(points, K.centroid_list(starts, run), MAIN_ROUNDS, count_invalid=False)
-        _, variation, sizes = res.history[-1]
-        rows.append((run, len(sizes), float(variation), sum(1 for s in sizes if s == 0)))
+    found = K.kmeans_variations(_points(spark, root), {run: K.centroid_list(starts, run) for run in runs}, MAIN_ROUNDS)
+    rows = [(run, len(sizes), float(variation), sizes.count(0)) for run, (variation, sizes) in found.items()]
     return spark.createDataFrame(rows, "run STRING, k INT, variation DOUBLE, n_empty INT")
 
 
@@ -118,6 +114,13 @@ def invalid_points(spark: SparkSession, root: str) -> DataFrame:
     return K.invalid_points(_points(spark, root))
 
 
+def kmeans_blobs_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How well the k6 run on labelled points finds their true kinds."""
+    points = read_table(spark, root, "labelled_points")
+    run = K.kmeans(points, _centroids(spark, root, MAIN_RUN), MAIN_ROUNDS, count_invalid=False)
+    return K.label_agreement(points, run.assigned_against)
+
+
 # DuckDB SQL: Lloyd's rounds unrolled into common table expressions.
 
 def _kmeans_ctes(run: str, rounds: int, dims: int = K.DIMENSIONS, prefix: str = "") -> list[str]:
@@ -171,3 +174,8 @@ UPDATE_CENTROIDS_SQL = _with(_kmeans_ctes(ASSIGN_RUN, 1), "SELECT cluster, centr
 INVALID_POINTS_SQL = f"""SELECT id, CASE WHEN features IS NULL THEN 'null_vector'
  WHEN len(features) <> {K.DIMENSIONS} THEN 'wrong_length' ELSE 'null_element' END AS reason
  FROM points WHERE id NOT IN (SELECT id FROM ({VALID_POINTS_SQL}))"""
+KMEANS_BLOBS_ACCURACY_SQL = _with(
+    _kmeans_ctes(MAIN_RUN, MAIN_ROUNDS),
+    f"""SELECT coalesce(sum(n), 0)::BIGINT AS n, coalesce(sum(most), 0)::BIGINT AS n_matching, (sum(most) / sum(n))::DOUBLE AS accuracy
+ FROM (SELECT cluster, sum(n) AS n, max(n) AS most FROM (SELECT cluster, label, count(*) AS n FROM a{MAIN_ROUNDS - 1}
+  JOIN labelled_points USING (id) WHERE label IS NOT NULL GROUP BY cluster, label) GROUP BY cluster)""").replace("FROM points", "FROM labelled_points")

@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 from stratum.functions.bins import edge_bin
 from stratum.operators import graph as graph_ops
 from stratum.operators import cluster as K
+from stratum.operators.histogram import median_of_groups
 from stratum.plans import clustering, graph, keys, lines, measurements
-from stratum.sources.lines import flag_measurements
+from stratum.sources.lines import flag_measurements, parse_key_values, parse_measurements, read_text_lines
 from stratum.sources.tables import read_table
-from stratum.sources.writers import pair_lines, report_lines, write_lines, write_records
+from stratum.sources.latest import load_latest
+from stratum.sources.writers import PROFILE_REPORT_KEYS, pair_lines, report_lines, write_grouped_lines, write_lines, write_records
 from stratum.streaming import jobs as streams
 
-REPORT_KEYS = measurements.PROFILE_REPORT_KEYS
+REPORT_KEYS = PROFILE_REPORT_KEYS
 
 
 def _write_row(spark: SparkSession, row: dict, out: str, names: dict[str, str], schema) -> dict:
@@ -92,6 +94,34 @@ def width_bin_report(spark: SparkSession, root: str, out: str) -> dict:
     return {"out": out}
 
 
+def median_text_files(spark: SparkSession, path: str, out: str, group_lists: Sequence[str] = ("",)) -> dict:
+    """Statistics and histogram median of lists of groups from the text files at ``path``, as one report per list.
+
+    Lines end in a line feed, a carriage return or both. A list such as ``3,7,11`` is pooled; an empty one
+    keeps every group. All lists are answered in one pass. The report of each is in ``out`` under the list's
+    own text, or ``all``.
+    """
+    result = median_of_groups(parse_measurements(read_text_lines(spark, path), "last_two_tokens"), group_lists)
+    rows = {row["groups"]: row.asDict() for row in result.collect()}
+    for groups, row in rows.items():
+        _write_row(spark, row, f"{out}/{groups or 'all'}", {c: c for c in result.columns}, result.schema)
+    return rows
+
+
+def width_bin_report_per_group(spark: SparkSession, root: str, out: str) -> dict:
+    """Each group's equal-width bins as lines of JSON group and bin, tab, JSON count, by group and bin."""
+    bins = lines.width_bin_report_per_group(spark, root)
+    line = F.concat(F.lit("["), F.col("grp").cast("string"), F.lit(", "), F.col("bin").cast("string"), F.lit("]\t"), F.col("n").cast("string"))
+    write_grouped_lines(bins.select("grp", "bin", line.alias("line")), out, "grp", "bin")
+    return {"out": out}
+
+
+def profile_per_group_report(spark: SparkSession, root: str, out: str) -> dict:
+    """The profile of every group as report lines, each group's twelve lines together and in order."""
+    write_grouped_lines(lines.profile_per_group_report(spark, root), out, "grp", "position")
+    return {"out": out}
+
+
 def profile_report_lines(spark: SparkSession, root: str, out: str) -> dict:
     """The pooled profile of group 7 as report lines in one text folder."""
     return _report(spark, measurements.profile(spark, root), out, REPORT_KEYS)
@@ -131,6 +161,21 @@ def hosted_events_typed(spark: SparkSession, root: str, out: str) -> dict:
     return {"out": out}
 
 
+def event_table(spark: SparkSession, root: str, out: str) -> dict:
+    """One row per event with all that is known about it, as a Parquet table."""
+    graph.event_table(spark, root).write.mode("overwrite").parquet(out)
+    return {"out": out}
+
+
+def latest_key_values(spark: SparkSession, root: str, out: str) -> dict:
+    """Bring the key/value table at ``out`` up to date from the key,value lines under ``root``.
+
+    Lines loaded before change nothing. ``sources.latest.read_latest`` reads the table.
+    """
+    records = parse_key_values(read_table(spark, root, "kv_lines"), keep=["line_id"])
+    return {"out": out, "version": load_latest(records, out)}
+
+
 def load_triples(spark: SparkSession, root: str, out: str) -> dict:
     """The statement set stored partitioned by predicate for the pattern queries."""
     graph_ops.write_graph(graph.load_triples(spark, root), out)
@@ -176,12 +221,17 @@ JOBS = {
     "summary_stats_report": summary_stats_report,
     "median_report": median_report,
     "width_bin_report": width_bin_report,
+    "width_bin_report_per_group": width_bin_report_per_group,
+    "profile_per_group_report": profile_per_group_report,
+    "median_text_files": median_text_files,
     "profile_report_lines": profile_report_lines,
     "duplicate_keys_report": duplicate_keys_report,
     "most_frequent_key_report": most_frequent_key_report,
     "export_measurement_lines": export_measurement_lines,
     "export_key_value_lines": export_key_value_lines,
     "hosted_events_typed": hosted_events_typed,
+    "event_table": event_table,
+    "latest_key_values": latest_key_values,
     "load_triples": load_triples,
     "kmeans_job": kmeans_job,
     "ingest_measure_lines": ingest_measure_lines,
@@ -198,6 +248,8 @@ def main(argv: Sequence[str]) -> None:
     name, root, out, *rest = argv
     if name in ("filtered_profile_report", "median_report"):
         print(JOBS[name](spark, root, out, [int(g) for g in rest]))
+    elif name == "median_text_files":
+        print(median_text_files(spark, root, out, rest or [""]))
     else:
         print(JOBS[name](spark, root, out))
 

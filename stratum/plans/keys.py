@@ -142,3 +142,12 @@ MOST_FREQUENT_KEY_REPORT_SQL = f"""SELECT count(*)::BIGINT AS n, key FROM {KV_RO
  ORDER BY n DESC, key DESC LIMIT 1"""
 
 KV_KEY_COUNTS_SQL = f"SELECT key, count(*)::BIGINT AS n FROM {KV_ROWS} GROUP BY key"
+
+
+def latest_key_values(spark: SparkSession, root: str) -> DataFrame:
+    """The value loaded last for each key of the key,value lines, and the key's number of lines."""
+    return keys.latest_values(_kv(spark, root))
+
+
+LATEST_KEY_VALUES_SQL = f"""SELECT key, arg_max(value, line_id) AS value, max(line_id) AS line_id, count(DISTINCT line_id)::BIGINT AS n
+ FROM {KV_ROWS} GROUP BY key"""

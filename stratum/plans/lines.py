@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.operators import histogram, lines, stats
 from stratum.plans import sqlparts as Q
 from stratum.sources.lines import parse_measurements, split_measurements
 from stratum.sources.tables import read_table
+from stratum.sources.writers import group_report_lines
 
 REPORT_GROUPS = [7]
 
@@ -130,29 +131,9 @@ FROM b"""
 
 
 def width_bin_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per-bin counts of ten equal-width bins of the last token, with overall moments.
-
-    One grouped aggregate gives each bin's count, mean and sum of squared
-    deviations; the overall moments are merged from those few rows with the
-    parallel-variance formula, so the values are read once.
-    """
-    readings = parse_measurements(_lines(spark, root), "last_token")
-    binned = histogram.with_width_bins(readings)
-    v = F.col("value")
-    per_bin = binned.groupBy("bin").agg(
-        F.count(v).alias("n"), F.avg(v).alias("_mean"), (F.var_pop(v) * F.count(v)).alias("_m2"),
-        F.min(v).alias("_min"), F.max(v).alias("_max"))
-    whole = Window.partitionBy()
-    n_all = F.sum("n").over(whole)
-    mean_all = F.sum(F.col("n") * F.col("_mean")).over(whole) / n_all
-    staged = per_bin.select("*", n_all.alias("n_all"), mean_all.alias("mean_all"))
-    dev = F.col("_mean") - F.col("mean_all")
-    m2_all = F.sum(F.col("_m2") + F.col("n") * dev * dev).over(whole)
-    return staged.select(
-        "bin", "n", F.col("n_all").cast("bigint").alias("n_all"), "mean_all",
-        F.when(F.col("n_all") >= 2, F.sqrt(m2_all / (F.col("n_all") - 1))).alias("std_all"),
-        F.min("_min").over(whole).alias("min_all"), F.max("_max").over(whole).alias("max_all"),
-    ).orderBy("bin")
+    """Per-bin counts of ten equal-width bins of the last token, with overall moments."""
+    binned = histogram.width_bin_moments(parse_measurements(_lines(spark, root), "last_token"))
+    return binned.select("bin", "n", "n_all", "mean_all", "std_all", "min_all", "max_all").orderBy("bin")
 
 
 WIDTH_BIN_REPORT_SQL = f"""WITH v AS (SELECT value, {Q.WIDTH_BIN} AS bin FROM (SELECT {Q.to_double(_LAST)} AS value
@@ -164,6 +145,42 @@ SELECT bin, count(*)::BIGINT AS n, any_value(n_all) AS n_all, any_value(mean_all
  FROM v CROSS JOIN s GROUP BY bin ORDER BY bin"""
 
 
+def _grouped_readings(spark: SparkSession, root: str) -> DataFrame:
+    return parse_measurements(_lines(spark, root), "last_two_tokens").where("grp IS NOT NULL")
+
+
+def width_bin_report_per_group(spark: SparkSession, root: str) -> DataFrame:
+    """Mergeable summaries of ten equal-width bins for every group of raw lines, beside the group's statistics."""
+    return histogram.width_bin_moments(_grouped_readings(spark, root), by=["grp"])
+
+
+WIDTH_BIN_REPORT_PER_GROUP_SQL = f"""WITH v AS (SELECT grp, value, {Q.WIDTH_BIN} AS bin FROM {_TWO_ROWS} WHERE {Q.VALID} AND grp IS NOT NULL),
+s AS (SELECT grp, count(*)::BIGINT AS n_all, avg(value) AS mean_all, stddev_samp(value) AS std_all, min(value) AS min_all,
+  max(value) AS max_all FROM v GROUP BY grp),
+b AS (SELECT grp, bin, count(*)::BIGINT AS n, sum(value) AS total, sum(value * value) AS total_sq, min(value) AS min_value,
+  max(value) AS max_value FROM v GROUP BY grp, bin)
+SELECT b.*, n_all, mean_all, std_all, min_all, max_all FROM b JOIN s USING (grp)"""
+
+
+def profile_per_group_report(spark: SparkSession, root: str) -> DataFrame:
+    """The profile of every group of raw lines as twelve report lines per group."""
+    return group_report_lines(stats.profile(_grouped_readings(spark, root), by=["grp"]))
+
+
+def daily_readings_report(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, rejects and value statistics per day of arrival, each delivered line counted once."""
+    return lines.daily_readings(_lines(spark, root))
+
+
+_IS_READING = f"regexp_matches(line, '{Q.THREE_FIELDS}')"
+DAILY_READINGS_REPORT_SQL = f"""WITH once AS ({{}}),
+v AS (SELECT CAST(arrived_at AS DATE) AS day, {_IS_READING} AS good,
+  CASE WHEN {_IS_READING} THEN {Q.to_double(f"regexp_extract(line, '{Q.THREE_FIELDS}', 3)")} END AS value FROM once)
+SELECT day, count(*)::BIGINT AS n_lines, count_if(NOT good)::BIGINT AS n_rejected, count(value) FILTER (WHERE NOT isnan(value))::BIGINT AS n,
+ avg(value) FILTER (WHERE NOT isnan(value)) AS mean, stddev_samp(value) FILTER (WHERE NOT isnan(value)) AS std,
+ min(value) FILTER (WHERE NOT isnan(value)) AS min_value, max(value) FILTER (WHERE NOT isnan(value)) AS max_value FROM v GROUP BY day"""
+
+
 def dedupe_redelivered_lines(spark: SparkSession, root: str) -> DataFrame:
     """One copy of each (file, line_no): the earliest arrival, then the smallest line id."""
     return lines.dedupe_redelivered_lines(_lines(spark, root))
@@ -182,3 +199,5 @@ FILE_LINE_QUALITY_SQL = f"""SELECT file, count(*)::BIGINT AS n_lines,
  count_if(regexp_matches(line, '{Q.THREE_FIELDS}'))::BIGINT AS n_good,
  (count(*) - count_if(regexp_matches(line, '{Q.THREE_FIELDS}')))::BIGINT AS n_bad,
  min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival FROM measure_lines GROUP BY file"""
+
+DAILY_READINGS_REPORT_SQL = DAILY_READINGS_REPORT_SQL.format(DEDUPE_REDELIVERED_LINES_SQL)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stratum.operators import approx, histogram, stats
 from stratum.plans import sqlparts as Q
 from stratum.sources.tables import read_table
-from stratum.sources.writers import format_measurement_lines, report_lines
+from stratum.sources.writers import PROFILE_REPORT_KEYS, format_measurement_lines, report_lines
 
 PROFILE_GROUPS = [7]
 FILTER_GROUPS = [3, 7, 11]
@@ -227,9 +227,6 @@ EXPORT_MEASUREMENT_LINES_SQL = """SELECT coalesce(CAST(id AS VARCHAR), '') || ch
  || chr(9) || coalesce(CASE WHEN isnan(value) THEN 'nan' ELSE printf('%.6f', value) END, '') AS line
  FROM measurements"""
 
-PROFILE_REPORT_KEYS = {"n": "n", "mean": "mean", "std": "std", "min_value": "min", "max_value": "max",
-                       **{f"bin{i}": f"bin{i}" for i in range(7)}}
-
 
 def profile_report_lines(spark: SparkSession, root: str) -> DataFrame:
     """The pooled profile of group 7 as lines of JSON key, tab, JSON value."""

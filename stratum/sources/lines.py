@@ -41,8 +41,7 @@ def _reason(line: Column, layout: str) -> Column:
                 .when(n != 3, F.lit("wrong_field_count"))
                 .when(~_integer(toks[0]), F.lit("bad_id"))
                 .when(~_integer(toks[1]), F.lit("bad_group"))
-                .when(~G.is_number(toks[2]), F.lit("bad_value"))
-                .otherwise(F.lit("integer_overflow")))
+                .otherwise(F.lit("bad_value")))
     last = F.element_at(toks, -1)
     if layout == "last_token":
         return (F.when(line.isNull(), F.lit("null_line"))
@@ -105,9 +104,13 @@ def _with_parsed(lines: DataFrame, layout: str, line_col: str) -> tuple[DataFram
         raise ValueError(f"unknown layout {layout!r}; expected one of {LAYOUTS}")
     cut = lines.select("*", F.explode(F.array(_cut(F.col(line_col), layout))).alias("_pieces"))
     parsed = _parsed_columns(F.col("_pieces"), layout)
-    # A group too long for 64 bits is still an integer: its line counts, with a null group.
+    # An id or group too long for 64 bits is still an integer: its line counts, with a null in its place.
     pieces = F.col("_pieces")
-    forms = {"grp": _checked(F.get(pieces, F.size(pieces) - 2), G.INTEGER)} if layout == "last_two_tokens" else {}
+    forms = {}
+    if layout == "last_two_tokens":
+        forms = {"grp": _checked(F.get(pieces, F.size(pieces) - 2), G.INTEGER)}
+    elif layout == "three_fields":
+        forms = {name: F.when(F.size(pieces) == 3, _checked(F.get(pieces, F.lit(i)), G.INTEGER)) for i, name in enumerate(["id", "grp"])}
     ok = None
     for c in (parsed | forms).values():
         ok = c.isNotNull() if ok is None else ok & c.isNotNull()

@@ -17,6 +17,7 @@ SCHEMAS: dict[str, str] = {
     "keyed_records": "key STRING, value STRING",
     "kv_lines": "line_id BIGINT, file STRING, line_no INT, line STRING",
     "points": "id BIGINT, features ARRAY<DOUBLE>",
+    "labelled_points": "id BIGINT, features ARRAY<DOUBLE>, label STRING",
     "init_centroids": "run STRING, cluster INT, centroid ARRAY<DOUBLE>",
     "triples": "subject STRING, predicate STRING, object STRING",
 }

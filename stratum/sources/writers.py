@@ -54,6 +54,30 @@ def report_lines(row: DataFrame, names: dict[str, str] | Sequence[str] | None =
     return exploded.select(line.alias("line"))
 
 
+# The names under which reports give a profile's columns, in their order.
+PROFILE_REPORT_KEYS = {"n": "n", "mean": "mean", "std": "std", "min_value": "min", "max_value": "max", **{f"bin{i}": f"bin{i}" for i in range(7)}}
+
+
+def group_report_lines(profiles: DataFrame, group: str = "grp") -> DataFrame:
+    """``grp, position, name, value, line`` of each statistic of each group's profile.
+
+    ``line`` is the JSON array of group and name, a tab, and the statistic as JSON.
+    """
+    entries = [F.struct(F.lit(i).alias("position"), F.lit(key).alias("name"), F.col(col).cast("double").alias("value"), json_value(F.col(col)).alias("_json"))
+               for i, (col, key) in enumerate(PROFILE_REPORT_KEYS.items(), start=1)]
+    rows = profiles.select(group, F.inline(F.array(*entries)))
+    head = F.concat(F.lit("["), F.col(group).cast("string"), F.lit(', "'), F.col("name"), F.lit('"]\t'))
+    return rows.select(group, "position", "name", "value", F.concat(head, "_json").alias("line"))
+
+
+def write_grouped_lines(lines: DataFrame, path: str, group: str, order: str, mode: str = "overwrite") -> None:
+    """Write a ``line`` column as text, each group's lines together and in ascending ``order``.
+
+    Files hold ranges of groups, so tasks write in parallel and the files in order of their names are sorted.
+    """
+    lines.repartitionByRange(group).sortWithinPartitions(group, order).select("line").write.mode(mode).text(path)
+
+
 def pair_lines(df: DataFrame, key_col: str, value_col: str) -> DataFrame:
     """One line per row: JSON of ``key_col``, tab, JSON of ``value_col``."""
     line = F.concat(json_value(F.col(key_col)), F.lit("\t"), json_value(F.col(value_col)))

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["measurements", "measure_lines", "keyed_records", "kv_lines", "points", "init_centroids", "triples"]
+TABLES = ["measurements", "measure_lines", "keyed_records", "kv_lines", "points", "init_centroids", "triples", "labelled_points"]
 
 
 def data_dir(scale: str) -> str:

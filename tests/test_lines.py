@@ -38,7 +38,7 @@ def parsed(spark, layout):
 
 def test_three_fields_layout(spark):
     got = parsed(spark, "three_fields")
-    assert sorted(got) == [1, 2, 3, 4, 11, 12]
+    assert sorted(got) == [1, 2, 3, 4, 10, 11, 12]
     assert (got[1]["id"], got[1]["grp"], got[1]["value"]) == (7, 3, 0.25)
     assert math.isnan(got[3]["value"])
     assert got[4]["value"] == float("-inf")
@@ -74,7 +74,9 @@ def test_quarantine_gives_reasons(spark):
     good, bad = parse.split_measurements(lines_df(spark), "three_fields", keep=["line_id"])
     reasons = {r["line_id"]: r["reason"] for r in bad.collect()}
     assert reasons == {5: "bad_value", 6: "wrong_field_count", 7: "empty", 8: "bad_id",
-                       9: "wrong_field_count", 10: "integer_overflow"}
+                       9: "wrong_field_count"}
+    # An integer beyond 64 bits is well-formed, and loads as null.
+    assert [r["id"] for r in good.where("line_id = 10").collect()] == [None]
     assert good.count() + bad.count() == len(ODD_LINES)
 
 

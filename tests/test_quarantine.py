@@ -17,8 +17,7 @@ def test_measure_lines_are_loaded_or_quarantined_once(spark, data_dir, scale):
     every = [r["line_id"] for r in read_table(spark, root, "measure_lines").collect()]
     assert len(bad_ids) == len(set(bad_ids)) and not good & set(bad_ids)
     assert sorted(list(good) + bad_ids) == sorted(every)
-    assert {r["reason"] for r in bad} <= {"empty", "wrong_field_count", "bad_id", "bad_group", "bad_value",
-                                          "integer_overflow", "null_line"}
+    assert {r["reason"] for r in bad} <= {"empty", "wrong_field_count", "bad_id", "bad_group", "bad_value", "null_line"}
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
