@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from stratum.operators.stats import bin_summaries, profile
 from stratum.sources.lines import parse_key_values, split_key_values, split_measurements
 from stratum.sources.tables import read_table_stream
+from stratum.sources.versions import commit, committed, new_folder
 
 BATCH_COLUMN = "batch_id"
 
@@ -40,26 +41,46 @@ def _start(stream: DataFrame, checkpoint: str, mode: str, handler: Callable[[Dat
 
 
 def changelog(stream: DataFrame, out: str, checkpoint: str, mode: str = "update",
-              available_now: bool = True, trigger_seconds: int | None = None):
+              available_now: bool = True, trigger_seconds: int | None = None,
+              keys: Sequence[str] = (), snapshot_every: int = 100):
     """Write each micro-batch of ``stream`` to ``out/batch_id=<n>``, replacing any earlier try.
 
     A batch replayed after a failure has the same id and the same input, so it
-    overwrites its own folder and nothing is counted twice.
+    overwrites its own folder and nothing is counted twice. Where rows belong to
+    ``keys``, the newest row of each key is written as a snapshot after every
+    ``snapshot_every`` batches, and readers start from there.
     """
     spark = stream.sparkSession
     _seed_output(spark, out, stream.schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_path(out, batch_id))
+        if keys and (batch_id + 1) % snapshot_every == 0:
+            write_snapshot(spark, out, keys, batch_id)
 
     return _start(stream, checkpoint, mode, handle, available_now, trigger_seconds)
 
 
+def write_snapshot(spark: SparkSession, out: str, keys: Sequence[str], batch_id: int) -> None:
+    """Store the newest row of each key of a changelog whose last batch is ``batch_id``."""
+    folder = new_folder(f"{out}/_snapshots")
+    latest_rows(spark, out, keys).write.parquet(folder)
+    commit(spark, f"{out}/_snapshots", batch_id, folder)
+
+
 def latest_rows(spark: SparkSession, out: str, keys: Sequence[str] = ()) -> DataFrame:
-    """The newest row per key of a changelog (the newest row overall without keys)."""
+    """The newest row per key of a changelog (the newest row overall without keys).
+
+    With keys, this reads the last snapshot, if there is one, and the batches after it.
+    """
     log = spark.read.parquet(out).where(F.col(BATCH_COLUMN) >= 0)
     values = [c for c in log.columns if c != BATCH_COLUMN and c not in keys]
     if keys:
+        snapshots = committed(spark, f"{out}/_snapshots")
+        if snapshots:
+            batch_id, folder = snapshots[-1]
+            older = spark.read.schema(log.drop(BATCH_COLUMN).schema).parquet(folder)
+            log = log.where(F.col(BATCH_COLUMN) > batch_id).unionByName(older.withColumn(BATCH_COLUMN, F.lit(batch_id)))
         latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
         return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
     newest = log.select(F.max(BATCH_COLUMN)).scalar()
@@ -150,7 +171,7 @@ def key_counts_stream(spark: SparkSession, root: str, out: str, checkpoint: str,
     """Running count per key of well-formed key,value lines, as a changelog of updated keys."""
     stream = read_table_stream(spark, root, "kv_lines", max_files_per_trigger)
     counts = parse_key_values(stream).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-    return changelog(counts, out, checkpoint, "update", available_now, trigger_seconds)
+    return changelog(counts, out, checkpoint, "update", available_now, trigger_seconds, ["key"])
 
 
 def profile_stream(spark: SparkSession, root: str, out: str, checkpoint: str,
@@ -167,4 +188,4 @@ def bin_summaries_stream(spark: SparkSession, root: str, out: str, checkpoint: s
                          max_files_per_trigger: int | None = None):
     """Per-bin mergeable summaries kept up to date from a stream of readings."""
     stream = read_table_stream(spark, root, "measurements", max_files_per_trigger)
-    return changelog(bin_summaries(stream), out, checkpoint, "update", available_now, trigger_seconds)
+    return changelog(bin_summaries(stream), out, checkpoint, "update", available_now, trigger_seconds, ["bin"])

@@ -71,3 +71,16 @@ def test_statement_stream_appends_each_statement_once(spark, scratch):
     jobs.load_triples_stream(spark, root, out, ckpt, max_files_per_trigger=1)
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     assert got == sorted(set(rows))
+
+
+def test_readers_start_from_the_last_snapshot(spark, scratch):
+    rows = spark.createDataFrame([(i, f"k{i % 5}") for i in range(36)], "i INT, key STRING").repartitionByRange(9, "i")
+    rows.write.parquet(f"{scratch}/in")
+    stream = spark.readStream.schema("i INT, key STRING").option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in")
+    out = f"{scratch}/out"
+    jobs.changelog(stream.groupBy("key").count(), out, f"{scratch}/ckpt", keys=["key"], snapshot_every=4)
+    got = jobs.latest_rows(spark, out, ["key"])
+    assert {r["key"]: r["count"] for r in got.collect()} == {"k0": 8, "k1": 7, "k2": 7, "k3": 7, "k4": 7}
+    read = {int(path.split("batch_id=")[1].split("/")[0]) for path in got.inputFiles() if "batch_id=" in path}
+    scanned = got._jdf.queryExecution().executedPlan().toString()
+    assert max(read) == 8 and "batch_id#" in scanned and "> 7" in scanned
