@@ -11,13 +11,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The reference text of all languages together, in characters. It bounds the tables sent to workers.
-REFERENCE_CHARS = 60_000
-SAMPLE_DOCS = 60
-LETTERS = 100
+from stratum.llm.samples import sampled_texts
+
+# The reference text of each language, in characters. Its table takes up to 12 MB.
+REFERENCE_CHARS = 15_000
+# Texts learnt from in each language, and the characters read of each.
+SAMPLE_DOCS, SAMPLE_CHARS = 60, 2000
+# Letter codes: one for what stands between words, one to fill up, some that rarer letters share by their number.
+LETTERS, SHARED = 100, 23
 PIECE = 512
 
 
@@ -57,12 +61,11 @@ class Model:
 
     def __init__(self, labelled: dict[str, list[str]]):
         self.languages = sorted(labelled)
-        share = REFERENCE_CHARS // len(self.languages)
         counts = Counter(c for texts in labelled.values() for text in texts for c in text.lower() if c.isalpha())
-        self.letters = [c for c, _ in counts.most_common(LETTERS - 3)]
+        self.letters = [c for c, _ in counts.most_common(LETTERS - SHARED - 2)]
         tables, self.roots, low = [], [], 0
         for language in self.languages:
-            coded = self.coded(" ".join(labelled[language]))[:share]
+            coded = self.coded(" ".join(labelled[language]))[:REFERENCE_CHARS]
             table = automaton(coded, LETTERS)
             # Where no longer phrase exists the next one starts; the sign bit marks that.
             start = np.where(table[0] < 0, 0, table[0])
@@ -70,17 +73,17 @@ class Model:
             tables[-1][:, LETTERS - 1] = np.arange(low, low + len(table))
             self.roots.append(low)
             low += len(table)
-        self.table = np.concatenate(tables).astype(np.int32).ravel()
+        self.table = np.concatenate(tables).astype(np.int32).ravel() if tables else np.zeros(0, np.int32)
 
     def coded(self, text: str) -> np.ndarray:
-        """Letter codes of a text: 0 for anything between words, 1 for rare letters."""
+        """Letter codes of a text: 0 for anything between words, the first few others for rarer letters."""
         if not hasattr(self, "code"):
             self.code = np.zeros(0x110000, np.uint8)
-            for i in range(128, 0x2FFFF):
-                self.code[i] = chr(i).isalpha()
-            self.code[97:123] = 1
+            for i in range(97, 0x2FFFF):
+                if chr(i).isalpha():
+                    self.code[i] = 1 + i % SHARED
             for i, letter in enumerate(self.letters):
-                self.code[ord(letter)] = i + 2
+                self.code[ord(letter)] = i + 1 + SHARED
         codes = self.code[np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)]
         return codes[np.r_[True, (codes[1:] != 0) | (codes[:-1] != 0)]] if len(codes) else codes
 
@@ -111,20 +114,14 @@ class Model:
         return out + 1, lengths
 
 
-def training_rows(docs: DataFrame) -> DataFrame:
-    """``lang`` and the start of ``text`` for at most ``SAMPLE_DOCS`` rows a language, picked by hash."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    return (docs.where("lang is not null and length(text) > 100").select("lang", F.substring("text", 1, 2000).alias("text"))
-            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_DOCS).select("lang", "text"))
-
-
 def fit(docs: DataFrame) -> Model:
-    """Learn the languages of labelled rows from a bounded sample."""
+    """Learn the languages named by ``lang`` from a bounded sample of each one's distinct texts.
+
+    Without labelled texts the model knows no language, and finds every text ``und``.
+    """
     labelled: dict[str, list[str]] = {}
-    for row in training_rows(docs).collect():
-        labelled.setdefault(row.lang, []).append(row.text)
-    if not labelled:
-        raise ValueError("no labelled text to learn from")
+    for lang, text in sampled_texts(docs, docs.select("doc_id", F.col("lang").alias("label")), SAMPLE_DOCS, "length(text) > 100"):
+        labelled.setdefault(lang, []).append(text[:SAMPLE_CHARS])
     return Model(labelled)
 
 
@@ -134,6 +131,8 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
     ``score`` says how many phrases the winner saves against the next language, as a share of 0 to
     1. A null text or one without a letter is ``und`` with score 0.
     """
+    if not model.languages:
+        return docs.select(F.col("doc_id").cast("long"), F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
     held = docs.sparkSession.sparkContext.broadcast({k: v for k, v in model.__dict__.items() if k != "code"})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

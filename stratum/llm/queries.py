@@ -35,8 +35,7 @@ def encode_documents(spark: SparkSession, root: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learnt from the labelled ones outside the held-out fold."""
     docs = _table(spark, root, "documents")
-    labels = _table(spark, root, "labels").select("doc_id", "toxic").where("toxic is not null")
-    model = toxicity.fit(docs.where(_fold() != 0).select("doc_id", "text").join(labels.where(_fold() != 0), "doc_id"))
+    model = toxicity.fit(docs.where(_fold() != 0), _table(spark, root, "labels").where(_fold() != 0))
     return toxicity.score(docs, model).select("doc_id", F.coalesce(_fold() == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratum.llm.decontaminate import words
+from stratum.llm.samples import sampled_texts
 
 WINDOW, STRIDE = 32, 16
 HIDDEN, SIZE, HASHES = 8, 12, 1 << 14
@@ -181,13 +182,14 @@ def train(texts: list[str], labels: list[int]) -> Network:
     return network
 
 
-def fit(labelled: DataFrame) -> Network:
-    """Train on a bounded sample of rows with ``text`` and ``toxic`` (0 or 1), picked by hash."""
-    rows = labelled.where(F.length("text").between(1, SAMPLE_CHARS)).select("text", "toxic", F.xxhash64("text").alias("h"))
-    sample = [row for toxic in (0, 1) for row in rows.where(F.col("toxic") == toxic).orderBy("h", "text").limit(SAMPLE_DOCS).collect()]
-    if not sample:
-        raise ValueError("no labelled text to learn from")
-    return train([row.text for row in sample], [row.toxic for row in sample])
+def fit(docs: DataFrame, labels: DataFrame) -> Network:
+    """Train on a bounded sample of ``docs`` (``doc_id, text``) that ``labels`` (``doc_id, toxic``, 0 or 1) covers.
+
+    Copies of a text are learnt once. Without any labelled text the network stays untrained, and its scores
+    say nothing.
+    """
+    sample = sampled_texts(docs, labels.select("doc_id", F.col("toxic").alias("label")), SAMPLE_DOCS, f"length(text) between 1 and {SAMPLE_CHARS}")
+    return train([text for _, text in sample], [toxic for toxic, _ in sample]) if sample else Network()
 
 
 def score(docs: DataFrame, network: Network) -> DataFrame:
