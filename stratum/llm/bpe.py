@@ -39,17 +39,22 @@ class Encoder:
         self.ids = {raw[token]: i for token, i in parsed["model"]["vocab"].items()}
         pairs = (m.split(" ") if isinstance(m, str) else m for m in parsed["model"]["merges"])
         self.ranks = {(raw[a], raw[b]): rank for rank, (a, b) in enumerate(pairs)}
+        # When each token was merged, and from which parts; single bytes are there from the start.
+        self.parts = {bytes([b]): (-1, b"", b"") for b in range(256)}
+        for (a, b), rank in self.ranks.items():
+            self.parts.setdefault(a + b, (rank, a, b))
         self.longest = max(map(len, self.ids))
         special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         self.special = {text: i.to_bytes(4, "little") for text, i in special.items()}
         self.bytes_of = {i: token for token, i in self.ids.items()} | {i: t.encode() for t, i in special.items()}
+        self.ids = {token: i for token, i in self.ids.items() if token in self.parts}  # others never come out of merging
         self.words = regex.compile(WORDS)
         self.marks = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
         self.stable: dict[tuple[bytes, bytes], bool] = {}
         self.known: dict[str, bytes] = {}
 
     def merged(self, text: bytes) -> list[bytes]:
-        """Plain merging by rank, for the short texts of :meth:`stays`."""
+        """Plain merging by rank, to find tokens that don't encode to themselves."""
         parts = [text[i:i + 1] for i in range(len(text))]
         while len(parts) > 1:
             rank, at = min((self.ranks.get(pair, 1 << 60), i) for i, pair in enumerate(zip(parts, parts[1:])))
@@ -59,46 +64,61 @@ class Encoder:
         return parts
 
     def stays(self, left: bytes, right: bytes) -> bool:
-        """Whether two neighbouring tokens encode to themselves; ``left`` may be empty."""
-        found = self.stable.get((left, right))
-        if found is None:
-            if len(self.stable) > CACHED_WORDS:
-                self.stable.clear()
-            found = self.stable[left, right] = self.merged(left + right) == [t for t in (left, right) if t]
-        return found
+        """Whether two neighbouring tokens encode to themselves; ``left`` may be empty.
+
+        Merges run by rank, and each token was merged after its parts. Going back in time, the pieces that
+        touch at the border are looked at: none of these pairs may have been merged before its pieces were
+        used up on their own sides. Of equal merges the left one comes first.
+        """
+        if not left:
+            return self.merged(right) == [right]
+        ranks, parts = self.ranks, self.parts
+        until_left = until_right = 1 << 60
+        while True:
+            rank = ranks.get((left, right), 1 << 60)
+            if rank < until_left and rank <= until_right:
+                return False
+            (made_left, _, end), (made_right, start, _) = parts[left], parts[right]
+            if made_left > made_right:
+                until_left, left = made_left, end
+            elif made_right >= 0:
+                until_right, right = made_right, start
+            else:
+                return True
 
     def learn(self, words: list[str]) -> None:
-        """Encode words through a trie and remember their ids."""
-        trie: dict = {}
-        for word in words:
-            node = trie
-            for byte in word.encode():
-                node = node.setdefault(byte, {})
-            node[-1] = word
-        path, last = bytearray(), [b""]
-        ids, stays, longest = self.ids, self.stays, self.longest
-        stack = [(0, -1, trie)]
-        while stack:
-            depth, byte, node = stack.pop()
-            if depth:
-                del path[depth - 1:], last[depth:]
-                path.append(byte)
-                prefix = bytes(path[-longest:])
-                start = depth - len(prefix)
-                for cut in range(len(prefix)):
-                    token = prefix[cut:]
-                    if token in ids and stays(last[start + cut], token):
-                        last.append(token)
-                        break
-            for key, child in node.items():
-                if key != -1:
-                    stack.append((depth + 1, key, child))
-                else:
-                    found, at = [], depth
-                    while at:
-                        found.append(ids[last[at]])
-                        at -= len(last[at])
-                    self.known[child] = b"".join(i.to_bytes(4, "little") for i in reversed(found))
+        """Encode words through a trie and remember their ids.
+
+        Sorted words are the depth-first order of their trie: each keeps the states of the prefix that it
+        shares with the one before.
+        """
+        ids, longest, stable = self.ids, self.longest, self.stable
+        if len(stable) > CACHED_WORDS:
+            stable.clear()
+        last, before = [b""], b""
+        for word in sorted(words):
+            text, depth = word.encode(), 0
+            for byte, other in zip(text, before):
+                if byte != other:
+                    break
+                depth += 1
+            del last[depth + 1:]
+            for end in range(depth + 1, len(text) + 1):
+                for start in range(max(0, end - longest), end):
+                    token = text[start:end]
+                    if token in ids:
+                        pair = last[start], token
+                        stays = stable.get(pair)
+                        if stays is None:
+                            stays = stable[pair] = self.stays(*pair)
+                        if stays:
+                            last.append(token)
+                            break
+            found, at, before = [], len(text), text
+            while at:
+                found.append(ids[last[at]])
+                at -= len(last[at])
+            self.known[word] = array("I", reversed(found)).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
