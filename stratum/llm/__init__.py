@@ -2,6 +2,7 @@
 
 ``bpe`` encodes and decodes tokens, ``toxicity`` and ``langid`` classify, ``secrets`` finds
 credentials, ``passages`` and ``ngram_join`` find near copies, ``decontaminate`` finds benchmark
-text, ``urls`` and ``quality`` filter, and ``chat`` renders dialogues. ``queries`` applies each to
+text, ``urls`` and ``quality`` filter, and ``chat`` renders dialogues. ``runs`` finds repeating stretches,
+``token_files`` stores token ids, and ``alignment`` matches two tokenizers. ``queries`` applies each to
 a folder of tables.
 """

@@ -14,7 +14,9 @@ def sampled_texts(docs: DataFrame, labels: DataFrame, count: int, usable: str) -
     joined and grouped; then the chosen texts are fetched.
     """
     keyed = docs.where(usable).select("doc_id", F.xxhash64("text").alias("h")).join(labels.where("label is not null"), "doc_id")
-    place = F.row_number().over(Window.partitionBy("label").orderBy("h"))
-    chosen = keyed.groupBy("label", "h").agg(F.min("doc_id").alias("doc_id")).withColumn("place", place).where(F.col("place") <= count)
+    chosen = keyed.groupBy("label", "h").agg(F.min("doc_id").alias("doc_id")).withColumn("part", F.pmod("h", F.lit(16)))
+    # The first of each part hold the first of all, so a label's rows need not meet in one task.
+    for group in (["label", "part"], ["label"]):
+        chosen = chosen.withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy("h"))).where(F.col("place") <= count)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(F.xxhash64("text") == F.col("h")).select("label", "h", "text").collect()
     return [(label, text) for (label, _), text in sorted({(row.label, row.h): row.text for row in rows}.items())]
