@@ -12,6 +12,7 @@ SYMBOLS = "#*$%&|<>"
 # Frequent short words of English, German, French and Spanish prose.
 STOP_WORDS = ["the", "of", "and", "to", "in", "is", "that", "for", "der", "die", "das", "und", "ein", "mit", "von",
               "le", "la", "les", "de", "des", "et", "une", "est", "el", "los", "que", "y", "en", "con", "del"]
+STOP_WORD_LANGUAGES = ["en", "de", "fr", "es"]
 
 
 class Rule(NamedTuple):
@@ -30,7 +31,7 @@ RULES = {
     "symbols": Rule("n_symbols / n_words", 0, 0.2),
     "exclamations": Rule("n_exclaim / n_words", 0, 0.3),
     "duplicate_lines": Rule("n_dup_lines / n_lines", 0, 0.5),
-    "stop_words": Rule("n_stop_words / n_words", 0.02, 1),
+    "stop_words": Rule("if(stop_words_known, n_stop_words / n_words, 1)", 0.02, 1),
 }
 
 
@@ -43,8 +44,12 @@ def measures(docs: DataFrame) -> DataFrame:
     """The columns of ``docs`` in a struct ``row``, and the measures that the rules use.
 
     Words are runs of characters other than ASCII white space. A null text counts as empty: all
-    its counts are zero.
+    its counts are zero. ``stop_words_known`` is false where the stop words don't cover the language:
+    ``lang`` names another one, or most characters are of another script.
     """
+    known = F.expr("octet_length(row.text) - length(row.text) <= word_chars / 2")
+    if dict(docs.dtypes).get("lang") == "string":
+        known = known & F.coalesce(F.col("row.lang").isin(STOP_WORD_LANGUAGES), F.lit(True))
     text = F.coalesce(F.col("row.text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     split = docs.select(F.struct("*").alias("row")).select(
@@ -59,6 +64,7 @@ def measures(docs: DataFrame) -> DataFrame:
         # Each three-word window as its hash and position, sorted so that equal windows are neighbours.
         "windows": F.expr("""sort_array(transform(if(size(words) < 3, array(), sequence(0, size(words) - 3)),
                    i -> struct(xxhash64(words[i], words[i + 1], words[i + 2]) as h, i as i)))"""),
+        "stop_words_known": F.coalesce(known, F.lit(True)),
     }).drop("words", "lines")
     again = counted.withColumn("again", F.expr("""sort_array(transform(
         filter(transform(windows, (w, k) -> struct(w.i as i,
