@@ -296,6 +296,62 @@ def kmeans_variations(points: DataFrame, starts: Mapping[str, Centroids], iterat
     return {run: history[-1][1:] for run, history in zip(sets, histories)}
 
 
+def kmeans_silhouettes(points: DataFrame, starts: Mapping[str, Centroids], iterations: int,
+                       partitions: int | None = None) -> dict[str, float | None]:
+    """The mean silhouette of the last round's clusters from each of several starting sets.
+
+    A point's silhouette compares the mean squared distance to its own cluster's other points, a, with the
+    least such mean over the other clusters, b: (b - a) / max(a, b), or 0 for a point that is alone. The mean
+    squared distance to a cluster is that to its centre plus the cluster's own spread, so points are never
+    paired. None where fewer than two clusters have points.
+    """
+    sets = {run: _checked_start(centroids, None) for run, centroids in starts.items()}
+    expanded = _prepared(points, len(next(iter(sets.values()))[0]), partitions)
+    names = [c for c in expanded.columns if c != "id"]
+    try:
+        centres, previous, histories = _lloyd(expanded, list(sets.values()), iterations)
+        found = [np.flatnonzero(history[-1][2]) for history in histories]
+        sizes = [np.asarray(history[-1][2], dtype=float)[some] for history, some in zip(histories, found)]
+        # Without its empty clusters, each set labels every point as before.
+        labelling = [np.asarray(c, dtype=float)[some] for c, some in zip(previous, found)]
+        means = [np.asarray(c, dtype=float)[some] for c, some in zip(centres, found)]
+
+        def totals(measure) -> list[np.ndarray]:
+            def run(batches):
+                for pdf in batches:
+                    x = pdf[names].to_numpy(dtype=float)
+                    for i, (near, mean) in enumerate(zip(labelling, means)):
+                        if len(near):
+                            label, _ = batch_nearest(x, near)
+                            apart = np.stack([((x - centre) ** 2).sum(axis=1) for centre in mean], axis=1)
+                            sums = np.bincount(label, weights=measure(i, label, apart), minlength=len(near))
+                            yield pd.DataFrame({"run": i, "cluster": np.arange(len(near)), "total": sums})
+
+            rows = expanded.mapInPandas(run, "run INT, cluster INT, total DOUBLE").groupBy("run", "cluster").agg(F.sum("total").alias("total")).collect()
+            result = [np.zeros(len(near)) for near in labelling]
+            for r in rows:
+                result[r["run"]][r["cluster"]] = r["total"]
+            return result
+
+        spreads = [total / n for total, n in zip(totals(lambda i, label, apart: apart[np.arange(len(label)), label]), sizes)]
+
+        def silhouettes(i, label, apart):
+            if len(sizes[i]) < 2:
+                return np.zeros(len(label))
+            rows, n = np.arange(len(label)), sizes[i][label]
+            distance = apart + spreads[i]
+            own = distance[rows, label] * n / np.maximum(n - 1, 1)
+            distance[rows, label] = np.inf
+            other = distance.min(axis=1)
+            most = np.maximum(own, other)
+            return np.where((n > 1) & (most > 0), (other - own) / np.where(most > 0, most, 1), 0)
+
+        scores = totals(silhouettes)
+    finally:
+        expanded.unpersist()
+    return {run: float(score.sum() / n.sum()) if len(n) > 1 else None for run, score, n in zip(sets, scores, sizes)}
+
+
 def label_agreement(points: DataFrame, centroids: Centroids, label: str = "label") -> DataFrame:
     """``n, n_matching, accuracy`` of the clusters of given centroids against known labels.
 

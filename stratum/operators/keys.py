@@ -79,3 +79,18 @@ def merge_latest(parts: DataFrame) -> DataFrame:
     """One row per key from several tables of :func:`latest_values` over different lines."""
     newest = F.max_by(F.struct("value", "line_id"), "line_id")
     return parts.groupBy("key").agg(newest.alias("newest"), F.sum("n").alias("n")).select("key", "newest.value", "newest.line_id", "n")
+
+
+def delivery_changes(delivered: DataFrame, records: DataFrame) -> DataFrame:
+    """``key, value, line_id, n_records, change``: what loading delivered lines would do to a record table.
+
+    A key's value is that of its greatest ``line_id``. ``change`` is ``new`` for a key that ``records`` lacks,
+    ``same`` where one of its records holds the value already, and ``changed`` otherwise. ``n_records`` counts
+    the key's records. Each join has one row per key or record on both sides, so no key is hot.
+    """
+    newest = F.max_by(F.struct("value", "line_id"), "line_id")
+    lines = delivered.groupBy("key").agg(newest.alias("newest")).select("key", "newest.value", "newest.line_id")
+    held = records.select("key", "value", F.lit(True).alias("held")).distinct()
+    found = lines.join(key_counts(records), "key", "left").join(held, ["key", "value"], "left")
+    change = F.when(F.col("n").isNull(), "new").when(F.col("held"), "same").otherwise("changed")
+    return found.select("key", "value", "line_id", F.coalesce("n", F.lit(0).cast("bigint")).alias("n_records"), change.alias("change"))

@@ -49,15 +49,26 @@ def kmeans_k3(spark: SparkSession, root: str) -> DataFrame:
     return _run(spark, root, DEMO_RUN, DEMO_ROUNDS).assignments.select("id", "cluster")
 
 
-def kmeans_elbow(spark: SparkSession, root: str) -> DataFrame:
-    """Final variation and empty clusters of a ten-round run from each centroid set."""
+def _all_centroids(spark: SparkSession, root: str) -> dict[str, list[list[float]]]:
     starts = read_table(spark, root, "init_centroids")
     runs = [r["run"] for r in starts.select("run").distinct().orderBy("run").collect()]
-    found = K.kmeans_variations(_points(spark, root), {run: K.centroid_list(starts, run) for run in runs}, MAIN_ROUNDS)
+    return {run: K.centroid_list(starts, run) for run in runs}
+
+
+def kmeans_elbow(spark: SparkSession, root: str) -> DataFrame:
+    """Final variation and empty clusters of a ten-round run from each centroid set."""
+    found = K.kmeans_variations(_points(spark, root), _all_centroids(spark, root), MAIN_ROUNDS)
     rows = [(run, len(sizes), float(variation), sizes.count(0)) for run, (variation, sizes) in found.items()]
     return spark.createDataFrame(rows, "run STRING, k INT, variation DOUBLE, n_empty INT")
 
 
+def kmeans_silhouette(spark: SparkSession, root: str) -> DataFrame:
+    """How well a ten-round run from each centroid set separates its clusters."""
+    starts = _all_centroids(spark, root)
+    found = K.kmeans_silhouettes(_points(spark, root), starts, MAIN_ROUNDS)
+    return spark.createDataFrame([(run, len(starts[run]), score) for run, score in found.items()], "run STRING, k INT, silhouette DOUBLE")
+
+
 def kmeans_cluster_summary(spark: SparkSession, root: str) -> DataFrame:
     """Size, variation, mean and greatest distance per non-empty cluster of the k6 run."""
     assigned = _run(spark, root).assignments
@@ -167,6 +178,16 @@ KMEANS_ELBOW_SQL = _with(
  (SELECT sum(d) FROM {run}_a{MAIN_ROUNDS - 1}) AS variation,
  ((SELECT count(*) FROM {run}_c0) - (SELECT count(DISTINCT cluster) FROM {run}_a{MAIN_ROUNDS - 1}))::INTEGER AS n_empty"""
         for run in ("k3", "k6", "k8")))
+KMEANS_SILHOUETTE_SQL = _with(
+    [c for run in ("k3", "k6", "k8") for c in _kmeans_ctes(run, MAIN_ROUNDS, prefix=f"{run}_")]
+    + ["labels AS (" + " UNION ALL ".join(f"SELECT '{run}' AS run, id, cluster FROM {run}_a{MAIN_ROUNDS - 1}" for run in ("k3", "k6", "k8")) + ")",
+       "apart AS (SELECT p.id AS p, q.id AS q, list_distance(p.features, q.features) ** 2 AS d FROM pts p JOIN pts q ON p.id <> q.id)",
+       """means AS (SELECT a.run, p, a.cluster = b.cluster AS own, avg(d) AS d FROM apart JOIN labels a ON a.id = p JOIN labels b ON b.id = q AND b.run = a.run
+  GROUP BY a.run, p, a.cluster, b.cluster)""",
+       """scores AS (SELECT run, p, min(d) FILTER (WHERE own) AS a, min(d) FILTER (WHERE NOT own) AS b FROM means GROUP BY run, p)"""],
+    """SELECT run, k, silhouette FROM (SELECT run, count(DISTINCT cluster)::INTEGER AS k FROM init_centroids GROUP BY run)
+ LEFT JOIN (SELECT run, CASE WHEN count(b) > 0 THEN avg(CASE WHEN a IS NULL OR greatest(a, b) = 0 THEN 0 ELSE (b - a) / greatest(a, b) END) END AS silhouette
+  FROM scores GROUP BY run) USING (run)""")
 ASSIGN_CLUSTERS_SQL = _with(_kmeans_ctes(ASSIGN_RUN, 1), "SELECT id, cluster, sqrt(d) AS distance FROM a0")
 CLUSTER_STATS_SQL = _with(_kmeans_ctes(ASSIGN_RUN, 1),
                           "SELECT cluster, count(*)::BIGINT AS n, sum(d) AS variation FROM a0 GROUP BY cluster")

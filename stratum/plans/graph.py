@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratum.operators import graph, workload
+from stratum.operators import components, graph, workload
 from stratum.plans import sqlparts as Q
 from stratum.sources.tables import read_table
+from stratum.sources.writers import format_ntriples
 
 BETWEEN = ("2024-03-01T00:00:00", "2024-04-01T00:00:00")
 TOPIC_PATTERN = "auto"
@@ -179,3 +180,36 @@ fresh AS (SELECT person, greatest(0, epoch_us(e) - greatest(epoch_us(s), coalesc
   (PARTITION BY person ORDER BY s, e, event ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), epoch_us(s)))) AS us FROM booked)
 SELECT person, n_events, busy_hours, level AS most_at_once, s AS busiest_from FROM most
  JOIN (SELECT person, count(*)::BIGINT AS n_events, (sum(us) / 3600000000.0)::DOUBLE AS busy_hours FROM fresh GROUP BY person) USING (person)"""
+
+
+def host_communities(spark: SparkSession, root: str) -> DataFrame:
+    """The community of each host: people connected by events they host together."""
+    return components.host_communities(_graph(spark, root))
+
+
+HOST_COMMUNITIES_SQL = """WITH RECURSIVE hosts AS (SELECT DISTINCT subject AS person, object AS event FROM triples WHERE predicate = 'hosts'),
+links AS (SELECT DISTINCT a.person AS a, b.person AS b FROM hosts a JOIN hosts b USING (event)),
+reached AS (SELECT DISTINCT person, person AS least FROM hosts
+ UNION SELECT l.b, r.least FROM reached r JOIN links l ON l.a = r.person WHERE r.least < l.b),
+labels AS (SELECT person, min(least) AS community FROM reached GROUP BY person)
+SELECT person, community, n_persons, n_events FROM labels JOIN (SELECT community, count(DISTINCT person)::BIGINT AS n_persons,
+ count(DISTINCT event)::BIGINT AS n_events FROM labels JOIN hosts USING (person) GROUP BY community) USING (community)"""
+
+
+def export_graph_ntriples(spark: SparkSession, root: str) -> DataFrame:
+    """The statement set as N-Triples lines, for any triple store."""
+    return format_ntriples(graph.load_triples(_graph(spark, root)))
+
+
+def _resource(name: str) -> str:
+    codes = [*range(33), *map(ord, '<>"{}|^`' + chr(92))]
+    escaped = f"replace({name}, '%', '%25')"
+    for code in codes:
+        escaped = f"replace({escaped}, chr({code}), '%{code:02X}')"
+    return f"'<http://example.com/resource#' || {escaped} || '>'"
+
+
+_LITERAL = """'"' || replace(replace(replace(replace(object, '\\', '\\\\'), '"', '\\"'), chr(10), '\\n'), chr(13), '\\r') || '"'"""
+EXPORT_GRAPH_NTRIPLES_SQL = f"""SELECT {_resource("subject")} || ' ' || {_resource("predicate")} || ' ' || CASE WHEN predicate = 'hosts' THEN {_resource("object")}
+ WHEN predicate IN ('starts', 'ends') AND {Q.parse_time("object")} IS NOT NULL THEN {_LITERAL} || '^^<http://www.w3.org/2001/XMLSchema#dateTime>'
+ ELSE {_LITERAL} END || ' .' AS line FROM {Q.GRAPH}"""

@@ -155,6 +155,12 @@ def export_key_value_lines(spark: SparkSession, root: str, out: str) -> dict:
     return {"out": out}
 
 
+def export_graph_ntriples(spark: SparkSession, root: str, out: str) -> dict:
+    """The event graph as N-Triples text files."""
+    write_lines(graph.export_graph_ntriples(spark, root), out)
+    return {"out": out}
+
+
 def hosted_events_typed(spark: SparkSession, root: str, out: str) -> dict:
     """Named hosts, topics and parsed start times as a Parquet table."""
     graph.hosted_events_typed(spark, root).write.mode("overwrite").parquet(out)
@@ -229,6 +235,7 @@ JOBS = {
     "most_frequent_key_report": most_frequent_key_report,
     "export_measurement_lines": export_measurement_lines,
     "export_key_value_lines": export_key_value_lines,
+    "export_graph_ntriples": export_graph_ntriples,
     "hosted_events_typed": hosted_events_typed,
     "event_table": event_table,
     "latest_key_values": latest_key_values,

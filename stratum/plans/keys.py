@@ -151,3 +151,14 @@ def latest_key_values(spark: SparkSession, root: str) -> DataFrame:
 
 LATEST_KEY_VALUES_SQL = f"""SELECT key, arg_max(value, line_id) AS value, max(line_id) AS line_id, count(DISTINCT line_id)::BIGINT AS n
  FROM {KV_ROWS} GROUP BY key"""
+
+
+def delivery_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Which keys of the delivered lines are new to the records, bring another value or change nothing."""
+    return keys.delivery_changes(_kv(spark, root), _records(spark, root))
+
+
+DELIVERY_CHANGES_SQL = f"""WITH newest AS (SELECT key, arg_max(value, line_id) AS value, max(line_id) AS line_id FROM {KV_ROWS} GROUP BY key)
+SELECT n.key, n.value, n.line_id, count(r.key)::BIGINT AS n_records,
+ CASE WHEN count(r.key) = 0 THEN 'new' WHEN count_if(r.value = n.value) > 0 THEN 'same' ELSE 'changed' END AS change
+ FROM newest n LEFT JOIN keyed_records r ON r.key = n.key GROUP BY n.key, n.value, n.line_id"""

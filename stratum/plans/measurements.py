@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.operators import approx, histogram, stats
+from stratum.operators import approx, histogram, ranks, stats
 from stratum.plans import sqlparts as Q
 from stratum.sources.tables import read_table
 from stratum.sources.writers import PROFILE_REPORT_KEYS, format_measurement_lines, report_lines
@@ -231,3 +231,27 @@ EXPORT_MEASUREMENT_LINES_SQL = """SELECT coalesce(CAST(id AS VARCHAR), '') || ch
 def profile_report_lines(spark: SparkSession, root: str) -> DataFrame:
     """The pooled profile of group 7 as lines of JSON key, tab, JSON value."""
     return report_lines(profile(spark, root), PROFILE_REPORT_KEYS)
+
+
+def outlying_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Readings far outside the usual range of their own group."""
+    return ranks.outlying_readings(_readings(spark, root))
+
+
+OUTLYING_READINGS_SQL = f"""WITH r AS (SELECT id, grp, value FROM measurements WHERE grp IS NOT NULL AND {Q.VALID} AND NOT isinf(value)),
+ranked AS (SELECT grp, value, row_number() OVER (PARTITION BY grp ORDER BY value) AS rank, count(*) OVER (PARTITION BY grp) AS n FROM r),
+q AS (SELECT grp, max(value) FILTER (WHERE rank = (n + 3) // 4) AS q1, max(value) FILTER (WHERE rank = (3 * n + 3) // 4) AS q3 FROM ranked GROUP BY grp),
+bounds AS (SELECT grp, q1 - 1.5::DOUBLE * (q3 - q1) AS low, q3 + 1.5::DOUBLE * (q3 - q1) AS high FROM q)
+SELECT id, grp, value, low, high FROM r JOIN bounds USING (grp) WHERE value < low OR value > high"""
+
+
+def group_deviation(spark: SparkSession, root: str) -> DataFrame:
+    """How far the distribution of each group's readings departs from that of all."""
+    return ranks.group_deviation(_readings(spark, root))
+
+
+GROUP_DEVIATION_SQL = f"""WITH v AS (SELECT grp, value FROM measurements WHERE {Q.VALID}),
+f AS (SELECT DISTINCT value, cume_dist() OVER (ORDER BY value) AS up_to, (rank() OVER (ORDER BY value) - 1) / (SELECT count(*) FROM v) AS below FROM v),
+g AS (SELECT DISTINCT grp, value, count(*) OVER (PARTITION BY grp) AS n, cume_dist() OVER (PARTITION BY grp ORDER BY value) AS up_to,
+ (rank() OVER (PARTITION BY grp ORDER BY value) - 1) / count(*) OVER (PARTITION BY grp) AS below FROM v WHERE grp IS NOT NULL)
+SELECT grp, any_value(n)::BIGINT AS n, max(greatest(abs(g.up_to - f.up_to), abs(g.below - f.below))) AS distance FROM g JOIN f USING (value) GROUP BY grp"""

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratum.functions.json import json_value
+from stratum.functions.times import parse_datetime
 
 
 def _six_decimals(value: Column) -> Column:
@@ -36,6 +37,37 @@ def format_key_value_lines(records: DataFrame, key_col: str = "key", value_col:
     return records.select(line.alias("line"))
 
 
+RESOURCE = "http://example.com/resource#"
+DATETIME_TYPE = "http://www.w3.org/2001/XMLSchema#dateTime"
+# What an IRI may not hold: control characters, the blank and these marks. The per cent sign introduces escapes.
+NOT_IN_IRI = r"""[\x00-\x20<>"{}|^`\\%]"""
+
+
+def _iri(name: Column, base: str) -> Column:
+    def escape(c: Column) -> Column:
+        return F.when(c.rlike(NOT_IN_IRI), F.concat(F.lit("%"), F.lpad(F.hex(F.ascii(c).cast("long")), 2, "0"))).otherwise(c)
+
+    escaped = F.array_join(F.transform(F.split(name, ""), escape), "")
+    return F.concat(F.lit(f"<{base}"), F.when(name.rlike(NOT_IN_IRI), escaped).otherwise(name), F.lit(">"))
+
+
+def format_ntriples(statements: DataFrame, links: Sequence[str] = ("hosts",), times: Sequence[str] = ("starts", "ends"),
+                    base: str = RESOURCE) -> DataFrame:
+    """One N-Triples ``line`` per row of ``subject, predicate, object``.
+
+    Subjects, predicates and the objects of ``links`` are resources below ``base``; characters that an IRI may not
+    hold are percent-encoded. Other objects are literals, typed as date-times where a predicate in ``times`` has
+    a valid one.
+    """
+    text = F.col("object")
+    for plain, escaped in (("\\", "\\\\"), ('"', '\\"'), ("\n", "\\n"), ("\r", "\\r")):
+        text = F.replace(text, F.lit(plain), F.lit(escaped))
+    timed = F.col("predicate").isin(*times) & parse_datetime(F.col("object")).isNotNull()
+    literal = F.concat(F.lit('"'), text, F.lit('"'), F.when(timed, f"^^<{DATETIME_TYPE}>").otherwise(""))
+    target = F.when(F.col("predicate").isin(*links), _iri(F.col("object"), base)).otherwise(literal)
+    return statements.select(F.concat_ws(" ", _iri(F.col("subject"), base), _iri(F.col("predicate"), base), target, F.lit(".")).alias("line"))
+
+
 def report_lines(row: DataFrame, names: dict[str, str] | Sequence[str] | None = None) -> DataFrame:
     """One line per column of a one-row (or few-row) result: JSON key, tab, JSON value.
 

@@ -120,3 +120,23 @@ def test_centroid_sets_beyond_the_broadcast_limit_are_refused(spark, monkeypatch
     x = blobs(20, 2, seed=4)
     with pytest.raises(ValueError, match="broadcast limit"):
         K.kmeans(points_df(spark, x), x[:3].tolist(), iterations=1)
+
+
+def test_silhouettes_equal_all_pairs(spark):
+    rng = np.random.default_rng(6)
+    x = np.concatenate([rng.normal(at, 1, (n, 2)) for at, n in ((0, 30), (6, 20), (9, 10))] + [[[500.0, 500.0]]])
+    points = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)] + [(99, None)], "id BIGINT, features ARRAY<DOUBLE>")
+    starts = {"four": [[0.0, 0.0], [6.0, 6.0], [9.0, 9.0], [400.0, 400.0]], "empty": [[0.0, 0.0], [-900.0, 0.0], [300.0, 300.0]],
+              "one": [[1.0, 1.0]], "idle": [[0.0, 0.0], [9e9, 9e9]]}
+    got = K.kmeans_silhouettes(points, starts, 3)
+    apart = ((x[:, None] - x[None]) ** 2).sum(axis=2)
+    for run in ("four", "empty"):
+        label = np.array([r["cluster"] for r in K.kmeans(points, starts[run], 3).assignments.orderBy("id").collect()])
+        scores = []
+        for i in range(len(x)):
+            others = (label == label[i]) & (np.arange(len(x)) != i)
+            a = apart[i, others].mean() if others.any() else None
+            b = min(apart[i, label == c].mean() for c in set(label) - {label[i]})
+            scores.append(0 if a is None else (b - a) / max(a, b))
+        assert got[run] == pytest.approx(np.mean(scores), abs=1e-9)
+    assert got["one"] is None and got["idle"] is None

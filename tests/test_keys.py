@@ -62,3 +62,15 @@ def test_distinct_key_estimate_is_close(spark):
     r = approx.approx_distinct_keys(records(spark, rows)).first()
     assert r["n_rows"] == 9000
     assert r["n_keys_estimate"] == pytest.approx(3000, rel=0.02)
+
+
+def test_delivery_changes_by_hand(spark):
+    lines = spark.createDataFrame([(1, "a", "old"), (5, "a", "x"), (2, "b", ""), (3, "c", "y"), (4, "4521", "v"), (6, "", "e"), (7, "n", "")],
+                                  "line_id BIGINT, key STRING, value STRING")
+    records = spark.createDataFrame([("a", "x"), ("a", "z"), ("a", "x"), ("b", " "), ("b", None), ("0000004521", "v"), ("", "e"), ("n", None), ("gone", "g")],
+                                    "key STRING, value STRING")
+    got = {r.key: tuple(r)[1:] for r in keys.delivery_changes(lines, records).collect()}
+    assert got == {"a": ("x", 5, 3, "same"), "b": ("", 2, 2, "changed"), "c": ("y", 3, 0, "new"), "4521": ("v", 4, 0, "new"),
+                   "": ("e", 6, 1, "same"), "n": ("", 7, 1, "changed")}
+    loaded = records.union(keys.delivery_changes(lines, records).select("key", "value"))
+    assert {r.change for r in keys.delivery_changes(lines, loaded).collect()} == {"same"}
