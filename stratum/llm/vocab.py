@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 import os
-import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from stratum.llm.bpe import byte_letters
 
 # Bytes that remembered words and their results may take, about.
 HELD = 150_000_000
-# A mark right after a letter or digit begins a new token, also without white space before it.
-MARKS = re.compile(r"(?<=[^\W_])(?=[.,;:!?*$%&#])")
+# A mark right after a letter or digit begins a new token, as if white space stood before it.
+MARKS = r"([\pL\pN])([.,;:!?*$%&#])"
 # The letter that stands for each byte in a byte-level vocabulary.
 BYTE_LETTERS = {byte: letter for letter, byte in byte_letters().items()}
 
@@ -32,7 +32,10 @@ class Remembered:
 
     def of(self, texts: list[list[str]]) -> dict:
         """A table that holds the result of every word in ``texts``."""
-        words = set().union(*texts)
+        return self.of_distinct(set().union(*texts))
+
+    def of_distinct(self, words: Iterable[str]) -> dict:
+        """A table that holds the result of every word in ``words``, none of which is repeated."""
         if self.held > HELD:
             self.known, self.held = {}, 0
         new = [word for word in words if word not in self.known]
@@ -61,8 +64,7 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.parts = Remembered(self._encoded)
-        self.words = Remembered(self._joined)
+        self.words = Remembered(self._encoded)
         whole = self.tokenizer.encode("Éa \n b.", add_special_tokens=False).ids
         if b"".join(self._encoded(["Éa", "b", "."])) != array("i", whole).tobytes():
             raise ValueError("this tokenizer joins words, white space or marks, or keeps capitals")
@@ -74,16 +76,16 @@ class WordTokenizer:
         others = iter(self.tokenizer.encode_batch([word for word, simple in zip(words, plain) if not simple], add_special_tokens=False))
         return [array("i", next(latin) if simple else next(others).ids).tobytes() for simple in plain]
 
-    def _joined(self, words: list[str]) -> list[bytes]:
-        cut = [[word] if word.isalpha() else MARKS.sub(" ", word).split(" ") for word in words]
-        known = self.parts.of(cut)
-        return [b"".join(map(known.__getitem__, parts)) for parts in cut]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as 32-bit numbers."""
-        cut = [text.replace("\n", " ").split(" ") for text in texts]
-        known = self.words.of(cut)
-        return [b"".join(map(known.__getitem__, words)) for words in cut]
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text. Arrow cuts the texts and finds their distinct words, so only those are seen here."""
+        spaced = pc.replace_substring_regex(pc.replace_substring(texts, "\n", " "), MARKS, r"\1 \2")
+        cut = pc.split_pattern(spaced.cast(pa.large_string()), " ")
+        coded = cut.flatten().dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known = self.words.of_distinct(words)
+        found = lists(list(map(known.__getitem__, words))).take(coded.indices)
+        ends = found.offsets.to_numpy()[cut.offsets.to_numpy() - cut.offsets[0].as_py()]
+        return pa.ListArray.from_arrays(pa.array(ends), found.values)
 
 
 def lists(ids: list[bytes]) -> pa.ListArray:
@@ -99,14 +101,17 @@ def encode_words(docs: DataFrame, spec: str, end: int | None = None) -> DataFram
     an id that follows each text.
     """
     held = docs.sparkSession.sparkContext.broadcast(spec)
-    last = b"" if end is None else array("i", [end]).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer(held.value)
         for batch in batches:
             for low in range(0, len(batch), 500):
                 part = batch.slice(low, 500)
-                ids = tokenizer.encode([text or "" for text in part["text"].to_pylist()])
-                yield pa.RecordBatch.from_arrays([part["doc_id"].cast(pa.int64()), lists([i + last for i in ids])], ["doc_id", "tokens"])
+                ids = tokenizer.encode(part["text"].fill_null(""))
+                if end is not None:
+                    ends = ids.offsets.to_numpy()
+                    flat = np.insert(ids.values.to_numpy(), ends[1:], end)
+                    ids = pa.ListArray.from_arrays(pa.array(ends + np.arange(len(ends), dtype=np.int32)), pa.array(flat))
+                yield pa.RecordBatch.from_arrays([part["doc_id"].cast(pa.int64()), ids], ["doc_id", "tokens"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, tokens array<int>")

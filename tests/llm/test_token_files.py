@@ -3,10 +3,10 @@
 import json
 import os
 import random
-from array import array
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,8 +63,8 @@ def test_words_encode_as_the_public_tokenizer_does():
     spec = spec_of("word_bpe_49k.json")
     texts = ["", " ", "It's  the CAFÉ's <|endoftext|> 12.345\t\n  end...'s", "é ≠ x.́ İ ΣΑΣ z\x1cy\x85 a_b, ¾! 漢字。", "x<|startoftext|>y z", "l'été, \"quoted\"?!"]
     theirs = tokenizers.Tokenizer.from_str(spec)
-    ours = vocab.WordTokenizer(spec).encode(texts)
-    assert [array("i", ids).tolist() for ids in ours] == [theirs.encode(t, add_special_tokens=False).ids for t in texts]
+    ours = vocab.WordTokenizer(spec).encode(pa.array(texts)).to_pylist()
+    assert ours == [theirs.encode(t, add_special_tokens=False).ids for t in texts]
     with pytest.raises(ValueError, match="joins"):
         vocab.WordTokenizer(spec_of("byte_bpe_50k.json"))
 
