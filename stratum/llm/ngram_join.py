@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratum.llm.bloom import bloom_filter, possible
-from stratum.llm.similar import cells, components, links
-from stratum.llm.storage import stored
+from stratum.llm.similar import cells, links
 from stratum.llm.words import Shingler, fingerprint
+from stratum.operators.components import components
+from stratum.sources.stored import stored
 
 # The share of hash values whose shingles are counted over the corpus, to find documents that are
 # surely alone: one in four.

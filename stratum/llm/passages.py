@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratum.llm.bloom import bloom_filter, possible
-from stratum.llm.similar import cells, components, links
-from stratum.llm.storage import stored
+from stratum.llm.similar import cells, links
 from stratum.llm.words import Shingler, fingerprint, split
+from stratum.operators.components import components
+from stratum.sources.stored import stored
 
 SHINGLE_WORDS, PERCENT, LEAST_WORDS = 5, 80, 8
 # Repeated paragraphs count from this many words in a row, with at most GAP characters in between.

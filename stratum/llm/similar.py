@@ -1,4 +1,4 @@
-"""Exact similarity links between token sets that share a key, and the components they form.
+"""Exact similarity links between token sets that share a key.
 
 Sets that share a key may be similar. Emitting each pair would grow with the square of a group of
 copies, so sets meet in cells instead: all keys of one group of copies lead to the same cell, each
@@ -16,8 +16,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratum.llm.storage import stored
-
 BLOCK_MEMBERS = 1000
 BLOCK_TOKENS = 2_000_000
 COLUMNS = 2048
@@ -90,28 +88,3 @@ def links(sets: DataFrame, met: DataFrame, percent: int) -> DataFrame:
 
     return (tasks.join(sets.select("id", "tokens"), "id").groupBy("cell", "low", "high")
             .applyInArrow(compare, "src long, dst long"))
-
-
-def components(edges: DataFrame) -> DataFrame:
-    """Connected components of ``src``, ``dst``: rows ``id``, ``component`` (the smallest id).
-
-    Alternates two steps that point neighbours at the smallest id seen, until nothing changes.
-    Both are a minimum per node and a join, so a node with very many neighbours is
-    pre-aggregated and its join can be split. Ids without an edge are not returned.
-    """
-    pairs = stored(edges.where("src <> dst").distinct(), "edges")
-    state = None
-    while True:
-        both = pairs.union(pairs.select("dst", "src"))
-        low = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("low"))
-        large = both.join(low, "src").where("dst > src").select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct()
-        low = large.groupBy("src").agg(F.min("dst").alias("low"))
-        small = large.join(low, "src")
-        small = (small.select("src", "low").union(small.select("dst", "low"))
-                 .where("src <> low").distinct().toDF("src", "dst"))
-        pairs = stored(small, "edges")
-        now = pairs.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
-        if now == state:
-            members = pairs.toDF("id", "component")
-            return members.union(members.select("component", "component").distinct())
-        state = now
