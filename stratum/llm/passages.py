@@ -26,6 +26,8 @@ SHINGLE_WORDS, PERCENT, LEAST_WORDS = 5, 80, 8
 PASSAGE_WORDS, GAP = 30, 120
 ROWS = 2
 RECALL = 0.995
+# Paragraphs that a task remembers, to give the band keys of copies once.
+KNOWN = 300_000
 # A stretch without marks stays whole below LONG_WORDS. In a longer one, one word in CHOSEN ends a piece.
 LONG_WORDS, CHOSEN = 64, 4
 # Up to the first mark that closes eight words or more, or else the rest of the line. Both are named
@@ -71,13 +73,14 @@ def _pieces(text: str, low: int, high: int) -> Iterator[tuple[int, int]]:
 def _cut(docs: DataFrame, whole: bool) -> DataFrame:
     """A row per paragraph, with its band keys in ``keys``.
 
-    If ``whole``, only paragraphs at the character ranges in column ``ranges``, with their shingles.
+    Copies have equal keys, so most copies that one task meets again have an empty list instead. If ``whole``, only paragraphs at the character ranges in column ``ranges``, with their shingles.
     """
     count_bands = bands(PERCENT)
     seeds = np.random.default_rng(5).integers(1, 1 << 62, ROWS * count_bands, dtype=np.uint64) | np.uint64(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(SHINGLE_WORDS)
+        known: set[int] = set()
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.slice(at, 200)
@@ -105,12 +108,21 @@ def _cut(docs: DataFrame, whole: bool) -> DataFrame:
                     new = np.r_[True, (tokens[1:] != tokens[:-1]) | (owner[1:] != owner[:-1])][:len(tokens)]
                     keys, lengths = tokens[new], np.bincount(owner[new], minlength=len(rows))
                 else:
-                    least = np.zeros((len(rows), ROWS * count_bands), np.uint64)
-                    for k, seed in enumerate(seeds if len(rows) else ()):
+                    if len(known) > KNOWN:
+                        known.clear()
+                    first = np.zeros(len(rows), bool)
+                    for place, name in enumerate(ids):
+                        if name not in known:
+                            known.add(name)
+                            first[place] = True
+                    tokens, counts = tokens[np.repeat(first, counts)], counts[first]
+                    starts = np.cumsum(counts) - counts
+                    least = np.zeros((len(counts), ROWS * count_bands), np.uint64)
+                    for k, seed in enumerate(seeds if len(counts) else ()):
                         mixed = tokens * seed
                         least[:, k] = np.minimum.reduceat(mixed ^ (mixed >> np.uint64(29)), starts)
                     keys = (least[:, ::2] * np.uint64(0x9E3779B97F4A7C15) + least[:, 1::2] + np.arange(count_bands, dtype=np.uint64)).ravel()
-                    lengths = np.full(len(rows), count_bands)
+                    lengths = first * count_bands
                 columns = [*(list(zip(*rows)) or [[]] * 5), ids]
                 ends = pa.array(np.cumsum([0, *lengths]), pa.int32())
                 flat = pa.array(keys.view(np.int64))
@@ -131,9 +143,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     cut = stored(_cut(docs, whole=False), "paragraphs")
-    postings = cut.select("id", F.explode("keys").alias("key"))
-    shared = postings.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key")
-    postings = stored(postings.join(shared, "key").distinct().select("id", F.lit(0).alias("rank"), "key"), "bands")
+    # In the order of their ids, the holders of a key that differ stand side by side somewhere. One
+    # shuffle thus finds the shared keys and keeps their holders.
+    holders = Window.partitionBy("key").orderBy("id")
+    postings = (cut.select("id", F.explode("keys").alias("key"))
+                .withColumns({"previous": F.lag("id").over(holders), "next": F.lead("id").over(holders)})
+                .where("previous <> id or next <> id"))
+    postings = stored(postings.select("id", F.lit(0).alias("rank"), "key").distinct(), "bands")
     met = stored(cells(postings), "cells")
 
     # One place to read each of these paragraphs from, listed by document: by its doc_id, or by the hash

@@ -8,13 +8,22 @@ from pyspark.sql import DataFrame
 
 from stratum.session import checkpoint_root
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table once to the shared checkpoint folder and read it back.
 
     Later steps then start from files that outlive a lost executor, and nothing upstream runs
-    twice. The folder's owner clears it, as with Spark's own checkpoints.
+    twice. The folder's owner clears it, as with Spark's own checkpoints. Spark drops the shuffle
+    files of the write when it ends, so that those of successive tables do not add up.
     """
-    path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
