@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from stratum.operators.ranks import group_deviation, outlying_readings
+from stratum.operators.ranks import cuts, group_deviation, outlying_readings, slice_sizes, sliced
 
 SCHEMA = "id BIGINT, grp BIGINT, value DOUBLE"
 NAN, INF = float("nan"), float("inf")
@@ -55,6 +55,25 @@ def test_a_group_with_all_values_departs_by_nothing(spark):
     assert [tuple(r) for r in group_deviation(spark.createDataFrame([(1, 1, 0.5), (2, 1, 7.0)], SCHEMA)).collect()] == [(1, 2, 0.0)]
 
 
+def test_zeros_of_either_sign_are_one_value(spark):
+    rows = [(i, i % 2, 0.0 if i % 2 else -0.0) for i in range(20)]
+    assert sorted(map(tuple, group_deviation(spark.createDataFrame(rows, SCHEMA)).collect())) == [(0, 10, 0.0), (1, 10, 0.0)]
+
+
+def test_large_groups_are_cut_and_few(spark):
+    rows = [(i, 7 if i % 3 else i, i / 900) for i in range(900)] + [(1, None, 0.5)] * 9
+    readings = spark.createDataFrame(rows, SCHEMA)
+    sizes = slice_sizes(sliced(readings, cuts(readings, slices=10)), 10).where("grp is not null").collect()
+    assert sum(r["size"] for r in sizes if r.grp == 7) == 600
+    assert len({r.slice for r in sizes if r.grp == 7}) > 5 and len({r.grp for r in sizes}) <= 10
+
+
+def test_ranks_are_found_without_joining_two_shuffled_tables(spark):
+    readings = spark.createDataFrame(made_rows(), SCHEMA)
+    plan = group_deviation(readings)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
 def test_no_readings_give_no_rows(spark):
     empty = spark.createDataFrame([(1, 1, None)], SCHEMA)
     assert outlying_readings(empty).count() == 0
