op3_document_secrets: shuffle only texts that the trigram index lists

Symptom: every text was shuffled to learn which rules to run on it, so the shuffle was larger than the input.
Evidence: the index lists about 2 % of the documents, but the join that looks them up sent all texts through the network and sorted them.
Fix: a Bloom filter of the listed ids, 1 MB at any data size, decides which texts go to the join; the others stay where they are. With several million listed documents it fills up and lets more texts through, which changes no result.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 278 -> 298 s, shuffle 0.70 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.82 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 1517 -> 1443 s, shuffle 7.02 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 18.16 GB, longest task 32 -> 27 s, peak JVM execution memory of a task 101 -> 134 MB; with hot keys, at 0.6 GB of input CPU 198 -> 234 s, shuffle 0.21 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.54 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -14,6 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratum.llm.bloom import bloom_filter, possible
+
 
 class Rule(NamedTuple):
     """A pattern, and the least length of one of its groups (0: the whole match)."""
@@ -101,7 +103,11 @@ def find_secrets(docs: DataFrame, rules: dict[str, Rule] = RULES) -> DataFrame:
     or shared: it only decides which rules run on a text, never what they find.
     """
     indexed = candidates(docs, rules)
-    joined = docs.select(F.struct("*").alias("row")).join(indexed, F.col("row.doc_id").eqNullSafe(F.col("key")), "left")
+    # Few documents are candidates. The filter leaves most other texts where they are, instead of in the join's shuffle.
+    listed = possible(F.col("doc_id"), bloom_filter(indexed.select(F.col("key").alias("entry"))).scalar())
+    row = F.struct("*").alias("row")
+    joined = docs.where(listed).select(row).join(indexed, F.col("row.doc_id").eqNullSafe(F.col("key")), "left").select("row", "kinds")
+    joined = joined.union(docs.where(~listed).select(row, F.lit(None).cast("array<string>")))
     text = F.coalesce(F.col("row.text"), F.lit(""))
     none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
     found = []
