@@ -168,14 +168,19 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     # Read from tables, this and the classes below leave their joins free to split a hot paragraph.
     joined = stored(components(links(sets, met, PERCENT)), "components")
 
+    # Copies are summed up by id first. Most paragraphs are neither shared nor linked, and go no further than this.
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "start")
-    labelled = cut.drop("keys").join(joined, "id", "left").withColumn("passage_id", F.coalesce("component", "id"))
     owner = F.struct("doc_id", "text_key")
-    classes = (labelled.groupBy("passage_id")
-               .agg(F.count("*").alias("copies"), F.min(place).alias("first"), (F.min(owner) < F.max(owner)).alias("shared"))
+    ids = (cut.groupBy("id")
+           .agg(F.count("*").alias("copies"), F.min(place).alias("first"), F.min(owner).alias("low"), F.max(owner).alias("high"))
+           .join(joined, "id", "left").where(F.col("component").isNotNull() | (F.col("low") < F.col("high")))
+           .withColumn("passage_id", F.coalesce("component", "id")))
+    ids = stored(ids, "shared-paragraphs")
+    classes = (ids.groupBy("passage_id")
+               .agg(F.sum("copies").alias("copies"), F.min("first").alias("first"), (F.min("low") < F.max("high")).alias("shared"))
                .where("shared").drop("shared"))
-    classes = stored(classes, "passages")
-    found = labelled.join(classes, "passage_id").withColumn("removed", place != F.col("first"))
+    classes = stored(ids.select("id", "passage_id").join(classes, "passage_id"), "passages")
+    found = cut.drop("keys").join(classes, "id").withColumn("removed", place != F.col("first"))
     # A document's repeated paragraphs that follow each other make one passage.
     order = Window.partitionBy("doc_id", "text_key").orderBy("start")
     found = found.withColumn("opens", (F.col("start") - F.lag("end", 1, -GAP - 1).over(order) > GAP).cast("int"))
